@@ -277,7 +277,7 @@ GROUP BY text_column, length""",
     "redelivery_profile": """
 SELECT record_id, count(*)::BIGINT AS n_rows, count(DISTINCT retrieved_at)::BIGINT AS versions,
   min(retrieved_at) AS first_retrieved, max(retrieved_at) AS last_retrieved,
-  (arg_max(numberOfSignatures, retrieved_at) - arg_min(numberOfSignatures, retrieved_at))::BIGINT AS signature_change
+  (arg_max({'m': numberOfSignatures}, retrieved_at).m - arg_min({'m': numberOfSignatures}, retrieved_at).m)::BIGINT AS signature_change
 FROM petition_records GROUP BY record_id HAVING count(*) >= 2""",
     "lemma_merge_effect": _MERGED_LEMMATISED + """,
 pairs AS (
