@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from corpuskit.functions.text import clean_text, non_ascii_chars, unwrap_value, word_count
 from corpuskit.operators.records import MEASURE, RECORD_KEY, TEXT_COLUMNS, VERSION
 from corpuskit.operators.sizing import broadcast_if_small
-from corpuskit.operators.terms import EMPTY_TOKENS
+from corpuskit.operators.terms import empty_tokens
 from corpuskit.functions.text import tokens
 
 
@@ -92,7 +92,7 @@ def empty_texts(ranked: DataFrame, id_col: str, measure: str = MEASURE) -> DataF
 
 def stop_word_share(ranked: DataFrame, stop_words: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Per text column: tokens, tokens that are stop words, and their share."""
-    per_col = F.array(*[F.struct(F.lit(c).alias("text_column"), F.coalesce(tokens(c), EMPTY_TOKENS).alias("toks")) for c in columns])
+    per_col = F.array(*[F.struct(F.lit(c).alias("text_column"), F.coalesce(tokens(c), empty_tokens()).alias("toks")) for c in columns])
     exploded = ranked.select(F.explode(per_col).alias("t")).select(F.col("t.text_column").alias("text_column"), F.explode("t.toks").alias("word"))
     stops = broadcast_if_small(stop_words.select("word").distinct().withColumn("_stop", F.lit(1)))
     flagged = exploded.join(stops, "word", "left")

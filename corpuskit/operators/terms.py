@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from corpuskit.functions.text import count_token, tokens
 from corpuskit.operators.sizing import broadcast_if_small
 
-EMPTY_TOKENS = F.array().cast("array<string>")
+def empty_tokens() -> Column:
+    """An empty array of strings, standing in for the tokens of a NULL text."""
+    return F.array().cast("array<string>")
 
 
 def all_tokens(columns: Sequence[str]) -> Column:
     """Tokens of the listed clean columns, concatenated as a bag (NULL texts add none)."""
-    return F.concat(*[F.coalesce(tokens(c), EMPTY_TOKENS) for c in columns])
+    return F.concat(*[F.coalesce(tokens(c), empty_tokens()) for c in columns])
 
 
 def word_frequency(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -34,7 +36,7 @@ def word_frequency(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def word_frequency_by_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Occurrences per text column and token: ``(text_column, word, frequency)``."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("text_column"), F.coalesce(tokens(c), EMPTY_TOKENS).alias("toks")) for c in columns])
+    pairs = F.array(*[F.struct(F.lit(c).alias("text_column"), F.coalesce(tokens(c), empty_tokens()).alias("toks")) for c in columns])
     exploded = df.select(F.explode(pairs).alias("p")).select(
         F.col("p.text_column").alias("text_column"), F.explode("p.toks").alias("word")
     )

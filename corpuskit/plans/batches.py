@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpuskit.operators.lemmas import Lexicon, lemmatise_texts
@@ -28,13 +28,23 @@ from corpuskit.operators.terms import all_tokens
 MONTH = "batch_month"
 
 
+def utc_month(spark: SparkSession, ts: str) -> Column:
+    """``YYYY-MM`` of a timestamp in UTC, whatever the session time zone.
+
+    ``date_format`` renders in the session zone, so the instant is first
+    shifted by the session zone's offset to show its UTC wall-clock time.
+    """
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return F.date_format(F.to_utc_timestamp(F.col(ts), zone), "yyyy-MM")
+
+
 def monthly_increments(
     records: DataFrame,
     lexicon: Lexicon | None,
     columns: Sequence[str] = TEXT_COLUMNS,
     version: str = VERSION,
 ) -> DataFrame:
-    """Per calendar month of ``version`` (session time zone): ``(batch_month, word, n)``.
+    """Per calendar month of ``version`` in UTC: ``(batch_month, word, n)``.
 
     Each month is its own batch, taken as the whole job takes its input: the
     latest version per record within the month, NULL texts rejected, texts
@@ -43,7 +53,7 @@ def monthly_increments(
     lemmas come from one word-to-lemma map over all months' vocabulary.
     """
     cols = list(columns)
-    batched = records.withColumn(MONTH, F.date_format(version, "yyyy-MM"))
+    batched = records.withColumn(MONTH, utc_month(records.sparkSession, version))
     current = latest_versions(batched, [MONTH, RECORD_KEY], version)
     accepted, _ = split_rejected(current, cols)
     clean = extract_text(accepted.select(MONTH, *cols, MEASURE), cols)
