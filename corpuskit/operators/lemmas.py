@@ -30,6 +30,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -161,6 +162,9 @@ def apply_lemmas(df: DataFrame, changes: DataFrame, columns: Sequence[str]) -> D
     keyed = df.withColumn("_text_key", key)
     distinct_tokens = F.array_distinct(F.concat(*[F.coalesce(tokens(c), F.array().cast("array<string>")) for c in columns]))
     used = keyed.select("_text_key", F.explode(distinct_tokens).alias("word"))
+    # The size check runs the lexicon job once; keeping its small result
+    # spares the join from running it again.
+    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     if has_at_most(changes, CHANGED_WORDS_BROADCAST_LIMIT):
         changes = F.broadcast(changes)
     hits = used.join(changes, "word")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,9 +117,13 @@ def assign_rank_ids(df: DataFrame, order: Sequence[Column], id_col: str = PETITI
     offset plus place. The result keeps the range layout, so writing it yields
     files in id order.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The range bounds are sampled in a job of their own; keeping the input
+    # spares that job and the checkpoint write from computing it twice.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = kept.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ranged.withColumns({"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
     tagged = tagged.checkpoint(eager=True)
+    kept.unpersist()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the window below sees a few thousand rows at most.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

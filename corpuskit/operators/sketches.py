@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,6 +24,20 @@ def sketch_depth(delta: float) -> int:
     return max(1, math.ceil(math.log(1.0 / delta)))
 
 
+# HLL sketch size: 2^18 buckets give about 0.2% relative standard error in 128 KiB.
+HLL_LG_K = 18
+
+
+def distinct_estimate(values: Column, lg_k: int = HLL_LG_K) -> Column:
+    """Estimated number of distinct non-NULL ``values`` (string or integer), as DOUBLE.
+
+    A DataSketches HLL sketch per task, merged after the shuffle: the shuffle
+    carries one fixed-size sketch per task whatever the data size. An empty
+    input gives 0.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(values, lg_k)), F.lit(0)).cast("double")
+
+
 def _cells(word: str, depth: int, width: int):
     rows = F.array(*[F.lit(i) for i in range(depth)])
     return F.transform(

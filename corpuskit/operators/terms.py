@@ -154,15 +154,15 @@ def target_counts_long(
 def target_counts_wide(df: DataFrame, words: Sequence[str], columns: Sequence[str], id_col: str) -> DataFrame:
     """The term matrix: the id, then one BIGINT column per word in the given order.
 
-    Built in a single ``select`` so a word named like an input column cannot
-    overwrite it.
+    The tokens are split once per row; the counts are then built in a single
+    ``select`` so a word named like an input column cannot overwrite it.
     """
-    toks = all_tokens(columns)
     seen: list[str] = []
     for w in words:
         if w not in seen:
             seen.append(w)
-    return df.select(F.col(id_col), *[count_token(toks, w).alias(w) for w in seen])
+    with_toks = df.select(F.col(id_col).alias("_id"), all_tokens(columns).alias("_toks"))
+    return with_toks.select(F.col("_id").alias(id_col), *[count_token(F.col("_toks"), w).alias(w) for w in seen])
 
 
 def record_term_counts(df: DataFrame, columns: Sequence[str], id_col: str) -> DataFrame:

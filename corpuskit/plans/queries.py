@@ -417,10 +417,14 @@ def approx_top_words(spark: SparkSession, folder: str, counters: int = 4096) ->
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct words of merged petitions (HyperLogLog, about 0.4% standard error)."""
-    merged, _ = merged_petitions(tables.read_records(spark, folder), _lexicon(spark, folder), COLS)
-    toks = merged.select(F.explode(terms.all_tokens(COLS)).alias("word"))
-    return toks.agg(F.approx_count_distinct("word", rsd=0.004).cast("double").alias("words_estimate"))
+    """Estimated distinct words of merged petitions, from an HLL sketch (about 0.2% standard error).
+
+    Merging never adds or removes a word, so the merged vocabulary is the set
+    of lemmas of the accepted current texts' words; no merge is run.
+    """
+    clean = _accepted_clean(spark, folder).select(*COLS)
+    lemmas = lemmatise_words(vocabulary(clean, COLS), _lexicon(spark, folder)).select("lemma")
+    return lemmas.agg(sketches.distinct_estimate(F.col("lemma")).alias("words_estimate"))
 
 
 def approx_distinct_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,7 +432,9 @@ def approx_distinct_texts(spark: SparkSession, folder: str) -> DataFrame:
     clean = _accepted_clean(spark, folder).select(*COLS)
     lexicon = _lexicon(spark, folder)
     lemmatised = apply_lemmas(clean, changed_words(vocabulary(clean, COLS), lexicon), COLS)
-    return lemmatised.agg(F.approx_count_distinct(F.struct(*COLS), rsd=0.004).cast("double").alias("petitions_estimate"))
+    # Clean texts hold only a-z, 0-9 and space, so "|" joins the pair without ambiguity.
+    pair = F.concat_ws("|", *COLS)
+    return lemmatised.agg(sketches.distinct_estimate(pair).alias("petitions_estimate"))
 
 
 def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
