@@ -60,13 +60,17 @@ def sketch_estimates(queries: DataFrame, sketch: DataFrame, word: str = "word",
     """Estimate each query word's count as the minimum of its cells; never below the true count.
 
     Returns ``queries`` with an ``estimate`` column (0 when a cell is empty).
+    Each distinct query word is probed once and the estimates are joined back
+    on the word, so repeated query words get the same estimate.
     """
-    keyed = queries.withColumn("_qid", F.monotonically_increasing_id())
-    probes = keyed.select("_qid", F.explode(_cells(word, depth, width)).alias("c")).select("_qid", "c.row", "c.bucket")
-    hit = probes.join(sketch, ["row", "bucket"], "left").groupBy("_qid").agg(
+    distinct = queries.select(F.col(word).alias("_w")).where(F.col("_w").isNotNull()).distinct()
+    probes = distinct.select("_w", F.explode(_cells("_w", depth, width)).alias("c")).select("_w", "c.row", "c.bucket")
+    hit = probes.join(sketch, ["row", "bucket"], "left").groupBy("_w").agg(
         F.min(F.coalesce("count", F.lit(0))).cast("bigint").alias("estimate")
     )
-    return keyed.join(hit, "_qid").drop("_qid")
+    return queries.join(hit, queries[word] == hit["_w"], "left").drop("_w").withColumn(
+        "estimate", F.coalesce("estimate", F.lit(0)).cast("bigint")
+    )
 
 
 def _misra_gries(counters: int):

@@ -130,24 +130,27 @@ def target_counts_long(
     columns: Sequence[str],
     id_col: str,
     rank_name: str = "word_rank",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Per row and target, the count of whole-token matches over ``columns``, zeros included.
 
     ``targets`` is a list of (rank, word). One output row per input row and
-    target: ``(id, rank, word, n)``. Rows are expanded in place by ``explode``,
-    with no join and no shuffle.
+    target: ``(id, *carry, rank, word, n)``, where ``carry`` names input
+    columns kept alongside. Rows are expanded in place by ``explode``, with no
+    join and no shuffle.
     """
+    keep = [id_col, *carry]
     if not targets:
-        return df.select(id_col, F.lit(None).cast("int").alias(rank_name), F.lit(None).cast("string").alias("word"), F.lit(None).cast("bigint").alias("n")).limit(0)
+        return df.select(*keep, F.lit(None).cast("int").alias(rank_name), F.lit(None).cast("string").alias("word"), F.lit(None).cast("bigint").alias("n")).limit(0)
     toks = all_tokens(columns)
     pairs = F.array(*[F.struct(F.lit(r).cast("int").alias(rank_name), F.lit(w).alias("word")) for r, w in targets])
-    with_toks = df.select(id_col, toks.alias("_toks"))
+    with_toks = df.select(*keep, toks.alias("_toks"))
     per_target = F.transform(
         pairs,
         lambda p: F.struct(p[rank_name].alias(rank_name), p["word"].alias("word"), count_token(F.col("_toks"), p["word"]).alias("n")),
     )
-    return with_toks.select(id_col, F.explode(per_target).alias("t")).select(
-        id_col, F.col(f"t.{rank_name}").alias(rank_name), F.col("t.word").alias("word"), F.col("t.n").alias("n")
+    return with_toks.select(*keep, F.explode(per_target).alias("t")).select(
+        *keep, F.col(f"t.{rank_name}").alias(rank_name), F.col("t.word").alias("word"), F.col("t.n").alias("n")
     )
 
 

@@ -222,6 +222,21 @@ def petition_family_groups(spark: SparkSession, folder: str) -> DataFrame:
     return families.petition_families(_ranked(spark, folder), PETITION_ID, COLS)
 
 
+def family_signature_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per petition family: its smallest petition_id, its petitions and their summed signatures.
+
+    Support for one cause is often split over re-proposals that share a title
+    or a text; the family total is that cause's support.
+    """
+    ranked = _ranked(spark, folder).persist()
+    fam = families.petition_families(ranked, PETITION_ID, COLS)
+    with_sigs = fam.join(ranked.select(PETITION_ID, MEASURE), PETITION_ID)
+    return with_sigs.groupBy("family_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("petitions"),
+        F.coalesce(F.sum(MEASURE), F.lit(0)).cast("bigint").alias(MEASURE),
+    )
+
+
 def merge_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per merged petition: its current records, their ids, and distinct raw labels."""
     records = tables.read_records(spark, folder)
@@ -349,14 +364,30 @@ def word_signature_totals(spark: SparkSession, folder: str) -> DataFrame:
     return terms.word_document_frequency(merged, COLS, measure=MEASURE)
 
 
+def top_words_by_signatures(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 eligible words with the most signatures behind them, each petition counted once per word.
+
+    Eligible as in the job's top-k (5 or more characters, not a stop word);
+    ordered by signatures descending, then word descending.
+    """
+    merged, _ = merged_petitions(tables.read_records(spark, folder), _lexicon(spark, folder), COLS)
+    totals = terms.word_document_frequency(merged, COLS, measure=MEASURE)
+    eligible = terms.eligible_words(totals, MIN_LETTERS, tables.read_stop_words(spark, folder))
+    order = [F.col("signatures").desc(), F.col("word").desc()]
+    top = eligible.orderBy(*order).limit(TOP_K)
+    # At most TOP_K rows reach this window.
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("word_rank"), "word", "signatures", "petitions"
+    )
+
+
 def top_word_reach(spark: SparkSession, folder: str) -> DataFrame:
     """For each top word: petitions using it, its occurrences and those petitions' signatures."""
     merged, _ = merged_petitions(tables.read_records(spark, folder), _lexicon(spark, folder), COLS)
     merged = merged.persist()
     top = terms.top_k_words(terms.word_frequency(merged, COLS), TOP_K, MIN_LETTERS, tables.read_stop_words(spark, folder))
     ranked_words = [(r["word_rank"], r["word"]) for r in top.collect()]
-    keyed = merged.withColumn("_row", F.monotonically_increasing_id())
-    long = terms.target_counts_long(keyed, ranked_words, COLS, "_row").join(keyed.select("_row", MEASURE), "_row")
+    long = terms.target_counts_long(merged, ranked_words, COLS, COLS[0], carry=[MEASURE])
     return long.groupBy("word_rank", "word").agg(
         F.count_if(F.col("n") > 0).cast("bigint").alias("petitions"),
         F.sum("n").cast("bigint").alias("occurrences"),

@@ -602,3 +602,12 @@ lat AS (
 )
 SELECT abstract, label, sum(coalesce(numberOfSignatures, 0))::BIGINT AS numberOfSignatures, count(*)::BIGINT AS records
 FROM lat GROUP BY abstract, label"""
+
+TOP_K_WORDS_BY_SIGNATURES_SQL = _MERGED_LEMMATISED + """,
+pw AS (SELECT DISTINCT petition_id, numberOfSignatures, word FROM ptok),
+ws AS (
+  SELECT word, sum(coalesce(numberOfSignatures, 0))::BIGINT AS signatures, count(*)::BIGINT AS petitions
+  FROM pw WHERE length(word) >= 5 AND word NOT IN (SELECT word FROM stop_words) GROUP BY word
+)
+SELECT row_number() OVER (ORDER BY signatures DESC, word DESC)::INTEGER AS word_rank, word, signatures, petitions
+FROM ws ORDER BY signatures DESC, word DESC LIMIT 20"""
