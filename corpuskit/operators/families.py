@@ -3,10 +3,11 @@
 Families are the connected components of a bipartite graph between petitions
 and their non-empty texts. Components are found by min-label propagation:
 each text takes the smallest family id among its petitions, then each petition
-takes the smallest id among itself and its texts, until nothing changes. Every
-round is two grouped aggregates and two joins; a text shared by a large share
-of the petitions is reduced map-side before its shuffle. Lineage is cut with
-a reliable checkpoint every few rounds.
+takes the smallest id among itself and its texts, and then the label of the
+petition its id names (pointer jumping, which shortens long chains), until
+nothing changes. Every round is two grouped aggregates and three joins; a text
+shared by a large share of the petitions is reduced map-side before its
+shuffle. Lineage is cut with a reliable checkpoint every few rounds.
 """
 
 from __future__ import annotations
@@ -34,10 +35,18 @@ def petition_families(ranked: DataFrame, id_col: str, columns: Sequence[str]) ->
     while True:
         per_text = links.join(family, id_col).groupBy("h", "kind", "text").agg(F.min("family_id").alias("text_family"))
         offered = links.join(per_text, ["h", "kind", "text"]).groupBy(id_col).agg(F.min("text_family").alias("offer"))
-        updated = family.join(offered, id_col, "left").select(
+        proposed = family.join(offered, id_col, "left").select(
             id_col,
-            F.least("family_id", F.coalesce("offer", "family_id")).alias("family_id"),
-            (F.coalesce("offer", "family_id") < F.col("family_id")).alias("_moved"),
+            F.col("family_id").alias("_old"),
+            F.least("family_id", F.coalesce("offer", "family_id")).alias("_new"),
+        )
+        # Pointer jumping: a family id is itself a petition id, whose own
+        # label may already be smaller; taking it shortens long chains.
+        parents = family.select(F.col(id_col).alias("_parent"), F.col("family_id").alias("_parent_family"))
+        updated = proposed.join(parents, F.col("_new") == F.col("_parent"), "left").select(
+            id_col,
+            F.least("_new", F.coalesce("_parent_family", "_new")).alias("family_id"),
+            (F.least("_new", F.coalesce("_parent_family", "_new")) < F.col("_old")).alias("_moved"),
         )
         rounds += 1
         updated = updated.checkpoint(eager=True) if rounds % CHECKPOINT_EVERY == 0 else updated.persist()

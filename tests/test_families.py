@@ -53,3 +53,11 @@ def test_family_totals_on_a_collection(spark, sf001):
         expected[root][1] += r["numberOfSignatures"]
     got = {r["family_id"]: [r["petitions"], r["numberOfSignatures"]] for r in q.family_signature_totals(spark, sf001).collect()}
     assert got == dict(expected)
+
+
+def test_petition_families_on_collections(spark, sf001, odd):
+    for folder in (sf001, odd):
+        ranked = q._ranked(spark, folder).select("petition_id", "abstract", "label").collect()
+        expected = _union_find([(r["petition_id"], r["abstract"], r["label"]) for r in ranked])
+        got = {r["petition_id"]: (r["family_id"], r["family_size"]) for r in q.petition_family_groups(spark, folder).collect()}
+        assert got == expected
