@@ -17,6 +17,7 @@ from __future__ import annotations
 import argparse
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 from corpuskit.operators.lemmas import Lexicon
@@ -48,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
         records, latest = spark.read.parquet(args.records), True
     else:
         lines = json_files.read_json_array_lines(spark, args.records) if args.format == "json" else json_files.read_json_lines(spark, args.records)
-        parsed = feed.parse_feed(lines)
+        parsed = feed.parse_feed(lines).persist(StorageLevel.MEMORY_AND_DISK)
         write_parquet(feed.feed_rejects(parsed), os.path.join(args.out, "quarantine"))
         records, latest = feed.wrap_records(feed.feed_records(parsed)), False
     settings = JobSettings(

@@ -87,6 +87,7 @@ def merged_petitions(
     columns: Sequence[str] = TEXT_COLUMNS,
     measure: str = MEASURE,
     latest: bool = True,
+    keep_base: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Wrapped records to ``(merged, rejected)``.
 
@@ -94,8 +95,12 @@ def merged_petitions(
     the measure summed (NULL as 0) and ``records``, the number of records it
     combines. With ``latest``, only the latest version of each ``record_id``
     counts. ``rejected`` holds the records with a NULL text and a ``reason``.
+    With ``keep_base`` the current records are persisted, for callers that
+    use both results, so the latest-version aggregate runs once.
     """
     base = latest_versions(records) if latest else records
+    if keep_base:
+        base = base.persist(StorageLevel.MEMORY_AND_DISK)
     accepted, rejected = split_rejected(base, columns)
     clean = extract_text(accepted.select(*columns, measure), columns)
     merged = merge_duplicates(clean, columns, measure)
@@ -155,7 +160,7 @@ def run_corpus_job(
     paths = {name: os.path.join(out_dir, name) for name in (SUMMARY, FREQUENCIES, TERM_MATRIX, REJECTED)}
 
     merged, rejected = merged_petitions(
-        records, lexicon if settings.lemmatise else None, cols, settings.measure, latest
+        records, lexicon if settings.lemmatise else None, cols, settings.measure, latest, keep_base=True
     )
     write_parquet(rejected, paths[REJECTED])
 

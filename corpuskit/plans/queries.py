@@ -20,6 +20,7 @@ Shared vocabulary of the docstrings:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +49,7 @@ from corpuskit.plans.etl import (
 )
 from corpuskit.sources import feed as feed_source
 from corpuskit.sources import tables
+from corpuskit.sources.artefacts import write_parquet
 
 COLS = list(TEXT_COLUMNS)
 TOP_K = 20
@@ -558,10 +560,9 @@ def corpus_job_term_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_job_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job on the JSON Lines feed: every valid line is a record; returns output 1."""
-    parsed = feed_source.parse_feed(tables.read_feed(spark, folder))
+    # Parsed once: the quarantine, the rejection step and the merge all read it.
+    parsed = feed_source.parse_feed(tables.read_feed(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     out = work_folder(spark, "corpus-job-feed")
-    from corpuskit.sources.artefacts import write_parquet
-
     write_parquet(feed_source.feed_rejects(parsed), out + "-quarantine")
     records = feed_source.wrap_records(feed_source.feed_records(parsed))
     result = run_corpus_job(
