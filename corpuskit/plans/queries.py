@@ -239,8 +239,14 @@ def family_signature_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def merge_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per merged petition: its current records, their ids, and distinct raw labels."""
+def merge_audit_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per accepted current record: ``(petition_id, record_id, raw_label)``.
+
+    The long form of the merge audit: which merged petition each record went
+    into. Unlike the per-petition arrays of :func:`merge_audit`, no row grows
+    with the size of a petition, so it suits petitions that merge very many
+    records.
+    """
     records = tables.read_records(spark, folder)
     lexicon = _lexicon(spark, folder)
     current = latest_versions(records)
@@ -257,7 +263,16 @@ def merge_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
     ranked = rank_merged(records, lexicon, COLS).select(PETITION_ID, *COLS)
     pair_ids = lemma_pairs.join(ranked, COLS).select(PETITION_ID, *[F.col(f"_clean_{c}").alias(c) for c in COLS])
-    audited = clean.join(pair_ids, COLS)
+    return clean.join(pair_ids, COLS).select(PETITION_ID, "record_id", "raw_label")
+
+
+def merge_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merged petition: its current records, their ids, and distinct raw labels.
+
+    ``record_ids`` holds every id of a petition in one array value, built from
+    per-task partial sets; see :func:`merge_audit_records` for the long form.
+    """
+    audited = merge_audit_records(spark, folder)
     return audited.groupBy(PETITION_ID).agg(
         F.count(F.lit(1)).cast("bigint").alias("records"),
         F.array_sort(F.collect_set("record_id")).alias("record_ids"),

@@ -611,3 +611,7 @@ ws AS (
 )
 SELECT row_number() OVER (ORDER BY signatures DESC, word DESC)::INTEGER AS word_rank, word, signatures, petitions
 FROM ws ORDER BY signatures DESC, word DESC LIMIT 20"""
+
+MERGE_AUDIT_RECORDS_SQL = _MERGED_LEMMATISED + """
+SELECT r.petition_id, l.record_id, l.raw_label
+FROM lemc l JOIN ranked r USING (abstract, label)"""
