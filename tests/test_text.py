@@ -50,3 +50,24 @@ def test_count_token_matches_whole_tokens(spark):
 def test_non_ascii_chars(spark):
     assert _one(spark, non_ascii_chars, "naïve café ☕") == 3
     assert _one(spark, non_ascii_chars, "plain") == 0
+
+
+def _clean_in_python(text: str, keep_digits: bool = True) -> str:
+    import re
+
+    kept = re.sub(r"[^a-z0-9 ]" if keep_digits else r"[^a-z ]", "", text.lower())
+    return re.sub(" +", " ", kept).strip(" ")
+
+
+def test_clean_matches_brute_force_on_random_text(spark):
+    import random
+
+    rng = random.Random(11)
+    # Letters whose lower-case form is ASCII (Kelvin sign, dotted capital I), other scripts, controls.
+    alphabet = list("abcXYZ 09  -'\t\n.,!") + ["K", "İ", "é", "ß", "Ω", "中", " ", " ", "😀"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))) for _ in range(300)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    out = df.select("t", clean_text("t").alias("a"), clean_text("t", keep_digits=False).alias("l")).collect()
+    for r in out:
+        assert r["a"] == _clean_in_python(r["t"]), repr(r["t"])
+        assert r["l"] == _clean_in_python(r["t"], keep_digits=False), repr(r["t"])
