@@ -38,8 +38,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Da
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, which a cluster points at shared storage.
 
-    When the session has none (a local run or a test), a fresh folder is made
-    under the system temporary directory and set as the checkpoint folder.
+    When a local session has none (a test or a run on one machine), a fresh
+    folder is made under the system temporary directory and set as the
+    checkpoint folder. A cluster session without one is an error: a folder on
+    one machine's disk is not visible to the executors, nor does it survive them.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage (HDFS, object store)")
     local = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
