@@ -31,7 +31,7 @@ from corpuskit.llm.text import stored
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 # Distinct words whose ids a worker process keeps at hand.
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 800_000
 # Pieces of one length are ranked in this many parts.
 RANK_PARTS = 1024
 

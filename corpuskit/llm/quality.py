@@ -30,7 +30,7 @@ class QualityRules:
     min_words: int = 50
     max_repeated_percent: int = 50
     ngram_words: int = 1
-    buckets: int = 65_536
+    buckets: int = 65_536  # at most this many
     # Counts added to each bucket of both models: rare n-grams say little.
     prior_count: float = 10.0
     min_score: float = -0.15
@@ -48,12 +48,16 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str,
     ``trusted`` has the ids of trusted documents. The result has
     ``rules.buckets`` numbers whatever the size of the collection.
     """
-    marked = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).join(
-        trusted.select(F.col(id_col).alias("id")).distinct().withColumn("trusted", F.lit(1)), "id", "left"
+    # Texts travel to their labels as two bytes for each n-gram. The labels grow
+    # with the collection, so neither side is sent to all tasks.
+    half = F.lit(rules.buckets // 2)
+    buckets = let(words_of(text_or_empty(text_col)), lambda w: F.transform(ngram_buckets(w, rules), lambda b: (b - half).cast("smallint")))
+    marked = docs.select(F.col(id_col).alias("id"), buckets.alias("buckets")).join(
+        trusted.select(F.col(id_col).alias("id")).distinct().withColumn("trusted", F.lit(1)).hint("merge"), "id", "left"
     )
-    buckets = let(words_of(F.col("text")), lambda w: ngram_buckets(w, rules))
     counts = (
-        marked.select("trusted", F.explode(buckets).alias("bucket"))
+        marked.select("trusted", F.explode("buckets").alias("bucket"))
+        .select("trusted", (F.col("bucket") + half).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("raw"), F.count("trusted").alias("target"))
         .collect()
