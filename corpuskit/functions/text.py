@@ -47,12 +47,12 @@ def word_count(c: Column | str) -> Column:
     This is the length rule of the summary output: an empty text has length 1
     and ``' a  b '`` has length 5.
     """
-    return F.size(F.split(_col(c), " ", -1)).cast("bigint")
+    return F.array_size(F.split(_col(c), " ", -1)).cast("bigint")
 
 
 def token_count(c: Column | str) -> Column:
     """Number of non-empty tokens of a clean text, as BIGINT."""
-    return F.size(tokens(c)).cast("bigint")
+    return F.array_size(tokens(c)).cast("bigint")
 
 
 def count_token(token_array: Column, word: Column | str) -> Column:

@@ -17,11 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpuskit.operators.sizing import checkpoint_root
+
 CHECKPOINT_EVERY = 4
 
 
 def petition_families(ranked: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
     """``(id, family_id, family_size)``: family_id is the smallest id of the component."""
+    checkpoint_root(ranked.sparkSession)
     links = ranked.select(
         id_col,
         F.explode(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("text")) for c in columns])).alias("t"),

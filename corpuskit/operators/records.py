@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpuskit.functions.text import clean_text, unwrap_value, word_count
+from corpuskit.operators.sizing import checkpoint_root
 
 TEXT_COLUMNS = ("abstract", "label")
 MEASURE = "numberOfSignatures"
@@ -122,6 +123,7 @@ def assign_rank_ids(df: DataFrame, order: Sequence[Column], id_col: str = PETITI
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = kept.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ranged.withColumns({"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
+    checkpoint_root(df.sparkSession)
     tagged = tagged.checkpoint(eager=True)
     kept.unpersist()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -328,9 +328,15 @@ def vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def top_words(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 most common words of 5 or more characters, stop words left out."""
-    return terms.top_k_words(corpus_frequency_table(spark, folder), TOP_K, MIN_LETTERS, tables.read_stop_words(spark, folder))
+def top_words(
+    spark: SparkSession, folder: str, top_k: int | None = TOP_K, min_letters: int | None = MIN_LETTERS
+) -> DataFrame:
+    """The ``top_k`` most common words of ``min_letters`` or more characters, stop words left out.
+
+    NULL and negative arguments are rejected before any data is read.
+    """
+    terms.check_top_k_arguments(top_k, min_letters)
+    return terms.top_k_words(corpus_frequency_table(spark, folder), top_k, min_letters, tables.read_stop_words(spark, folder))
 
 
 def top_words_short(spark: SparkSession, folder: str) -> DataFrame:
@@ -617,7 +623,7 @@ def documents_normalised(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text cleaned by the petition rules, with its token count."""
     docs = tables.read_documents(spark, folder, ["doc_id", "text"])
     cleaned = docs.select("doc_id", clean_text("text").alias("text"))
-    return cleaned.select("doc_id", "text", F.size(tokens("text")).cast("bigint").alias("tokens"))
+    return cleaned.select("doc_id", "text", F.array_size(tokens("text")).cast("bigint").alias("tokens"))
 
 
 # Monthly increments

@@ -20,16 +20,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+ARRAY_SCHEMA = "label variant, abstract variant, numberOfSignatures variant, _corrupt_record string"
+
+
 def read_json_array_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each element of the JSON array in each file as one feed line."""
-    docs = spark.read.option("multiLine", True).option("singleVariantColumn", "doc").json(path)
-    elements = F.try_variant_get(F.col("doc"), "$", "array<variant>")
-    exploded = docs.select(F.col("_metadata.file_path").alias("feed_file"), F.posexplode(elements).alias("pos", "element"))
-    return exploded.select(
-        "feed_file",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.to_json("element").alias("payload"),
+    """Each element of the JSON array in each file as one feed line.
+
+    Elements are read one by one, so a file may be larger than a value can be.
+    A file that is not sound JSON gives one line with its content, which the
+    feed's rules reject as malformed.
+    """
+    rows = spark.read.schema(ARRAY_SCHEMA).option("multiLine", True).json(path)
+    record = F.to_json(F.struct("label", "abstract", "numberOfSignatures"))
+    # A file is read by one task in order, so ids within it count up by one.
+    read = rows.select(
+        F.col("_metadata.file_path").alias("feed_file"),
+        F.monotonically_increasing_id().alias("place"),
+        F.coalesce("_corrupt_record", record).alias("payload"),
     )
+    firsts = read.groupBy("feed_file").agg(F.min("place").alias("first"))
+    return read.join(firsts, "feed_file").select("feed_file", (F.col("place") - F.col("first") + 1).alias("line_no"), "payload")
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Raw petition records: record_id, label, abstract, numberOfSignatures, retrieved_at."""
-    return read_table(spark, folder, "petition_records", [f.name for f in RECORD_SCHEMA.fields])
+    return spark.read.schema(RECORD_SCHEMA).parquet(table_path(folder, "petition_records"))
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,3 +73,13 @@ def test_top_k_per_group(spark):
     )
     got = {(r["g"], r["word_rank"], r["word"]) for r in top_k_per_group(freq, "g", 1, 5).collect()}
     assert got == {("t", 1, "berry"), ("u", 1, "apple")}
+
+
+def test_top_words_rejects_bad_arguments_before_reading():
+    import pytest
+
+    from corpuskit.plans.queries import top_words
+
+    for arguments in ((None, 5), (-1, 5), (20, None), (20, -1)):
+        with pytest.raises(ValueError):
+            top_words(None, "no such folder", *arguments)

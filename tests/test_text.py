@@ -71,3 +71,16 @@ def test_clean_matches_brute_force_on_random_text(spark):
     for r in out:
         assert r["a"] == _clean_in_python(r["t"]), repr(r["t"])
         assert r["l"] == _clean_in_python(r["t"], keep_digits=False), repr(r["t"])
+
+
+def test_lengths_of_null_are_null_in_either_mode(spark):
+    from corpuskit.functions.text import token_count, word_count
+
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            row = spark.sql("select cast(null as string) t").select(word_count("t"), token_count("t")).first()
+            assert tuple(row) == (None, None)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
