@@ -181,25 +181,24 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``(id, group_id)`` for every id in the links ``(a, b)``: the smallest id it is connected to.
+    """``(id, group_id)`` for the ids in the links ``(a, b)``, ``a < b``: the smallest id each is connected to.
 
-    Each round every id takes the smallest label among its neighbours, then the
-    label of its label, so chains shorten by half or more.
+    A group's smallest id itself has no row. Each round first links the smaller
+    partners of every id, and the id itself, to the smallest of them. Then it
+    moves every link from its smaller end to that end's own smallest partner.
+    Both keep the components, and links that become equal merge, so there are
+    ever fewer until each group is a star around its smallest id.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("group_id"))
-    labels = stored(labels, "labels")
     while True:
-        offered = both.join(labels, F.col("b") == F.col("id")).groupBy("a").agg(F.min("group_id").alias("offer"))
-        nearer = labels.join(offered, F.col("id") == F.col("a")).select(
-            "id", F.col("group_id").alias("old"), F.least("group_id", "offer").alias("near")
-        )
-        parents = labels.select(F.col("id").alias("near"), F.col("group_id").alias("above"))
-        nearer = nearer.join(parents, "near").select("id", "old", F.least("near", "above").alias("group_id"))
-        nearer = stored(nearer, "labels")
-        labels = nearer.select("id", "group_id")
-        if nearer.where("group_id < old").isEmpty():
-            return labels
+        nearest = links.withColumn("least", F.min("a").over(Window.partitionBy("b")))
+        nearest = nearest.select(F.col("least").alias("a"), F.explode(F.array("a", "b")).alias("b")).where("a < b")
+        nearest = stored(nearest.distinct(), "links")
+        above = nearest.groupBy(F.col("b").alias("a")).agg(F.min("a").alias("above"))
+        # One id may have a large share of all links.
+        moved = look_up(nearest, above, "a", "b").select(F.coalesce("above", "a").alias("a"), "b", F.isnotnull("above").alias("moved"))
+        links = stored(moved.groupBy("a", "b").agg(F.max("moved").alias("moved")), "links")
+        if links.groupBy("b").agg(F.count(F.lit(1)).alias("n"), F.max("moved").alias("moved")).where("moved or n > 1").isEmpty():
+            return links.select(F.col("b").alias("id"), F.col("a").alias("group_id"))
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

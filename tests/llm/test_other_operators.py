@@ -136,3 +136,16 @@ def test_packing(make_docs, odd_rows, tokenizer_file):
     total = sum(length for pieces in expected.values() for _, length, _ in pieces)
     assert len(sequences) <= total // 2048 + 2
     assert packing.packed(make_docs([]), tokenizer_file).count() == 0
+
+
+def test_components_of_chains_stars_and_repeated_links(spark):
+    chain = [(i * 7 % 53, (i + 1) * 7 % 53) for i in range(40)]
+    star = [(100, i) for i in range(101, 140)]
+    links = [(min(p), max(p)) for p in [*chain, *chain, *star, (120, 200), (150, 200)]]
+    root = {x: x for link in links for x in link}
+    for _ in root:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    found = near_duplicates.components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted((x, r) for x, r in root.items() if r < x)
+    assert near_duplicates.components(spark.createDataFrame([], "a long, b long")).isEmpty()
