@@ -154,6 +154,19 @@ def target_counts_long(
     )
 
 
+def listed_word_counts(df: DataFrame, listed: DataFrame, columns: Sequence[str], id_col: str) -> DataFrame:
+    """Per row and listed word, the count of whole-token matches, zeros included: ``(id, entry_no, word, n)``.
+
+    ``listed`` is a table ``(word, entry_no)`` of any size. The result has a row
+    for every pair by its definition, so each is counted where the two meet and
+    nothing is shuffled by word.
+    """
+    with_toks = df.select(id_col, all_tokens(columns).alias("_toks"))
+    return with_toks.crossJoin(listed.select("entry_no", "word")).select(
+        id_col, "entry_no", "word", F.coalesce(count_token(F.col("_toks"), F.col("word")), F.lit(0)).cast("bigint").alias("n")
+    )
+
+
 def target_counts_wide(df: DataFrame, words: Sequence[str], columns: Sequence[str], id_col: str) -> DataFrame:
     """The term matrix: the id, then one BIGINT column per word in the given order.
 

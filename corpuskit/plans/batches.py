@@ -75,9 +75,14 @@ def save_increments(increments: DataFrame, path: str) -> None:
     )
 
 
+def load_increments(spark: SparkSession, path: str) -> DataFrame:
+    """The saved monthly increments: ``(batch_month, word, n)``."""
+    return spark.read.schema(f"word string, n bigint, {MONTH} string").parquet(path).select(MONTH, "word", "n")
+
+
 def running_table(spark: SparkSession, path: str, through_month: str) -> DataFrame:
     """The running word-frequency table after ``through_month``: increments summed over months up to it."""
-    inc = spark.read.parquet(path).where(F.col(MONTH) <= through_month)
+    inc = load_increments(spark, path).where(F.col(MONTH) <= through_month)
     return inc.groupBy("word").agg(F.sum("n").cast("bigint").alias("frequency"))
 
 

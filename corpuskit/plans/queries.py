@@ -38,7 +38,7 @@ from corpuskit.operators.records import (
     split_rejected,
     unwrap_values,
 )
-from corpuskit.operators.sizing import has_at_most, work_folder
+from corpuskit.operators.sizing import work_folder
 from corpuskit.plans.etl import (
     JobSettings,
     merged_petitions,
@@ -54,8 +54,6 @@ from corpuskit.sources.artefacts import write_parquet
 COLS = list(TEXT_COLUMNS)
 TOP_K = 20
 MIN_LETTERS = 5
-# A watch list is expanded per petition; lists beyond this size are refused.
-WATCH_LIST_LIMIT = 100_000
 
 
 def _lexicon(spark: SparkSession, folder: str) -> Lexicon:
@@ -80,13 +78,9 @@ def _frequency(ranked: DataFrame) -> DataFrame:
     return terms.word_frequency(ranked, COLS)
 
 
-def _watch_targets(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
-    """Distinct watch words as typed, each at its lowest entry_no, in entry order."""
-    watch = tables.read_watch_words(spark, folder)
-    if not has_at_most(watch, WATCH_LIST_LIMIT):
-        raise ValueError(f"watch lists are limited to {WATCH_LIST_LIMIT} words")
-    firsts = watch.groupBy("word").agg(F.min("entry_no").alias("entry_no")).orderBy("entry_no")
-    return [(r["entry_no"], r["word"]) for r in firsts.collect()]
+def _watch_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct watch words as typed, each at its lowest entry_no."""
+    return tables.read_watch_words(spark, folder).groupBy("word").agg(F.min("entry_no").alias("entry_no"))
 
 
 # Records, merging and ranking
@@ -357,22 +351,25 @@ def top_words_from_saved(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_frequency_update(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved frequencies plus the counts of the current corpus, saved and read back."""
+    """Saved frequencies plus the counts of the current corpus, which replace the saved table.
+
+    The sums are written beside the table first, as a table cannot be read and
+    overwritten at once; a run that stops in between leaves one of them whole.
+    """
     from corpuskit.sources.artefacts import load_frequency_table, save_frequency_table
 
     target = work_folder(spark, "frequencies")
     save_frequency_table(tables.read_saved_frequencies(spark, folder), target)
     combined = terms.add_frequencies(load_frequency_table(spark, target), corpus_frequency_table(spark, folder))
-    updated = work_folder(spark, "frequencies")
+    updated = work_folder(spark, "frequencies-updated")
     save_frequency_table(combined, updated)
-    return load_frequency_table(spark, updated)
+    save_frequency_table(load_frequency_table(spark, updated), target)
+    return load_frequency_table(spark, target)
 
 
 def watch_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per merged petition and distinct watch word, its whole-token count, zeros included."""
-    ranked = _ranked(spark, folder)
-    targets = _watch_targets(spark, folder)
-    return terms.target_counts_long(ranked, targets, COLS, PETITION_ID, rank_name="entry_no")
+    return terms.listed_word_counts(_ranked(spark, folder), _watch_targets(spark, folder), COLS, PETITION_ID)
 
 
 def word_petition_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -630,10 +627,16 @@ def documents_normalised(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_frequency_increments(spark: SparkSession, folder: str) -> DataFrame:
-    """Per calendar month (UTC) of retrieval: that month's rows merged and counted as one batch."""
-    from corpuskit.plans.batches import monthly_increments
+    """Per calendar month (UTC) of retrieval: that month's rows merged and counted as one batch.
+
+    The counts are saved by month, so a month that is processed again replaces
+    itself, and returned as saved.
+    """
+    from corpuskit.plans.batches import load_increments, monthly_increments, save_increments
 
-    return monthly_increments(tables.read_records(spark, folder), _lexicon(spark, folder), COLS)
+    saved = work_folder(spark, "monthly-frequencies")
+    save_increments(monthly_increments(tables.read_records(spark, folder), _lexicon(spark, folder), COLS), saved)
+    return load_increments(spark, saved)
 
 
 def upsert_latest_records(spark: SparkSession, folder: str) -> DataFrame:
