@@ -18,7 +18,6 @@ from __future__ import annotations
 import functools
 import os
 import unicodedata
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +33,8 @@ END_ID = 0
 KEPT_WORDS = 800_000
 # Pieces of one length are ranked in this many parts.
 RANK_PARTS = 1024
+# About as many bytes of ids leave a task at a time.
+BATCH_BYTES = 8_000_000
 
 
 class WordIds:
@@ -93,31 +94,38 @@ def word_ids(tokenizer_file: str) -> WordIds:
 
 
 def piece_rows(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str, capacity: int) -> DataFrame:
-    """``(id, piece, start, length, ids_crc32)`` for every piece of every document.
+    """``(id, piece, start, length, ids)`` for every piece of every document.
 
     The tokenizer must break at white space, as its ids are looked up word by
     word. The file must be readable at the same path on every worker.
     """
 
+    def rows_of(rows: list[tuple], parts: list[bytes], id_type: pa.DataType) -> pa.RecordBatch:
+        doc, piece, start, length = list(zip(*rows)) or [()] * 4
+        ends = np.cumsum([0, *length], dtype="int32")
+        ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<i4")))
+        columns = [pa.array(doc, id_type), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), ids]
+        return pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids"])
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_ids(tokenizer_file), np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            rows = []
+            rows, parts, size = [], [], 0
             texts = [text or "" for text in batch.column(1).to_pylist()]
             for doc, data in zip(batch.column(0).to_pylist(), encoder.of_texts(texts)):
                 data += end
                 for piece, at in enumerate(range(0, len(data), 4 * capacity)):
-                    part = data[at : at + 4 * capacity]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (batch.schema.types[0], pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                ["id", "piece", "start", "length", "ids_crc32"],
-            )
+                    parts.append(data[at : at + 4 * capacity])
+                    rows.append((doc, piece, at // 4, len(parts[-1]) // 4))
+                    size += len(parts[-1])
+                    if size >= BATCH_BYTES:
+                        yield rows_of(rows, parts, batch.schema.types[0])
+                        rows, parts, size = [], [], 0
+            yield rows_of(rows, parts, batch.schema.types[0])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(encode, f"id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint")
+    return texts.mapInArrow(encode, f"id {id_type}, piece int, start bigint, length bigint, ids array<int>")
 
 
 def fullest(counts: dict[int, int], room: int) -> list[tuple[int, int]]:
@@ -173,7 +181,10 @@ def _slots(plan: list[tuple[int, list[tuple[int, int]]]]) -> dict[int, list[tupl
 def packed(
     docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:
-    """Every piece with its place: id, piece, start, length, ids_crc32, sequence_id, offset."""
+    """Every piece with its token ids and place: id, piece, start, length, ids, sequence_id, offset.
+
+    A sequence is the ids of its pieces, joined in the order of their offsets.
+    """
     pieces = stored(piece_rows(docs, tokenizer_file, id_col, text_col, capacity), "packing-pieces")
     part = F.pmod(F.xxhash64("id", "piece"), F.lit(RANK_PARTS)).cast("int")
     pieces = pieces.withColumn("part", part)
@@ -186,27 +197,22 @@ def packed(
     counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     slots = _slots(bin_patterns(counts, capacity))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = {n: np.array(rows, "int64").T for n, rows in slots.items()}
-        for batch in batches:
-            length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
-            sequence, offset = np.zeros(len(rank), "int64"), np.zeros(len(rank), "int64")
-            for n in np.unique(length):
-                rows = np.flatnonzero(length == n)
-                first, each, sequence_from, offset_from = tables[int(n)]
-                at = np.searchsorted(first, rank[rows], "right") - 1
-                nth = rank[rows] - first[at]
-                sequence[rows] = sequence_from[at] + nth // each[at]
-                offset[rows] = offset_from[at] + nth % each[at] * n
-            kept = [batch.column(c) for c in names]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(sequence), pa.array(offset)], [*names, "sequence_id", "offset"])
-
-    names = ["id", "piece", "start", "length", "ids_crc32"]
-    rank = F.row_number().over(in_part.orderBy("id", "piece", "ids_crc32")) - 1
+    # Only lengths and ranks travel to Python, not the ids.
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
+        length, rank = lengths.to_numpy(), ranks.to_numpy()
+        sequence, offset = np.zeros(len(rank), "int64"), np.zeros(len(rank), "int64")
+        for n in np.unique(length):
+            rows = np.flatnonzero(length == n)
+            first, each, sequence_from, offset_from = np.array(slots[int(n)], "int64").T
+            at = np.searchsorted(first, rank[rows], "right") - 1
+            nth = rank[rows] - first[at]
+            sequence[rows] = sequence_from[at] + nth // each[at]
+            offset[rows] = offset_from[at] + nth % each[at] * n
+        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], ["sequence_id", "offset"])
+
+    names = ["id", "piece", "start", "length", "ids"]
+    rank = F.row_number().over(in_part.orderBy("id", "piece", "ids")) - 1
     ranked = pieces.withColumn("in_part", rank).join(parts, ["length", "part"])
-    ranked = ranked.select(*names, (F.col("before") + F.col("in_part")).cast("bigint").alias("rank"))
-    id_type = pieces.schema["id"].dataType.simpleString()
-    return ranked.mapInArrow(
-        place,
-        f"id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint",
-    )
+    placed = ranked.select(*names, place("length", (F.col("before") + F.col("in_part")).cast("bigint")).alias("place"))
+    return placed.select(*names, "place.sequence_id", "place.offset")

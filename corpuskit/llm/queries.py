@@ -6,9 +6,12 @@ Each function takes a session and a folder of tables and returns a DataFrame.
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from corpuskit.llm import (
     fingerprints,
@@ -118,9 +121,19 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@F.arrow_udf(LongType())
+def ids_checksum(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each list of token ids as little-endian 32-bit numbers."""
+    values, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(values[i:j]) for i, j in zip(ends, ends[1:])], pa.int64())
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as tokens, packed into sequences of 2048."""
-    return packing.packed(_documents(spark, folder), tokenizer_file()).withColumnRenamed("id", "doc_id")
+    """All documents as tokens, packed into sequences of 2048; the ids of each piece are given as a checksum."""
+    pieces = packing.packed(_documents(spark, folder), tokenizer_file())
+    return pieces.select(
+        F.col("id").alias("doc_id"), "piece", "start", "length", ids_checksum("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

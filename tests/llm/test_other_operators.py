@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 from invented import prose
 
-from corpuskit.llm import html_text, licences, near_duplicates, packing, toxicity, web_archive
+from corpuskit.llm import html_text, licences, near_duplicates, packing, queries, toxicity, web_archive
 
 STORY = "The old mill stood by the river and it was the pride of the village for more than a hundred years of its life."
 
@@ -118,14 +118,14 @@ def test_packing(make_docs, odd_rows, tokenizer_file):
     rows = odd_rows + [(50 + i, prose(i, 5 * i) + " It's 10% off_now, ΟΔΟΣ!", "a") for i in range(60)]
     got, sequences = defaultdict(list), defaultdict(list)
     for r in packing.packed(make_docs(rows), tokenizer_file).collect():
-        got[r.id].append((r.start, r.length, r.ids_crc32))
+        got[r.id].append((r.start, r.length, r.ids))
         sequences[r.sequence_id].append((r.offset, r.length))
     tokenizer, expected = Tokenizer.from_file(tokenizer_file), defaultdict(list)
     for i, text, _ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         for at in range(0, len(ids), 2048):
-            part = np.array(ids[at : at + 2048], "<u4")
-            expected[i].append((at, len(part), zlib.crc32(part.tobytes())))
+            part = ids[at : at + 2048]
+            expected[i].append((at, len(part), part))
     assert {i: sorted(v) for i, v in got.items()} == {i: sorted(v) for i, v in expected.items()}
     for pieces in sequences.values():
         at = 0
@@ -138,6 +138,12 @@ def test_packing(make_docs, odd_rows, tokenizer_file):
     assert packing.packed(make_docs([]), tokenizer_file).count() == 0
 
 
+def test_checksum_of_token_ids(spark):
+    rows = spark.createDataFrame([([5, 70_000, 0],), ([],), ([1],)], "ids array<int>")
+    got = [r[0] for r in rows.select(queries.ids_checksum("ids")).collect()]
+    assert got == [zlib.crc32(np.array(ids, "<u4").tobytes()) for ids in ([5, 70_000, 0], [], [1])]
+
+
 def test_components_of_chains_stars_and_repeated_links(spark):
     chain = [(i * 7 % 53, (i + 1) * 7 % 53) for i in range(40)]
     star = [(100, i) for i in range(101, 140)]
