@@ -6,7 +6,10 @@ that occurs again counts as a new one, and keeps them in text order. Texts agree
 on such a pick the likelier, the closer they are in edit distance, which also
 counts the order of words. Texts that agree on a pick are compared with the
 pick's first text by an alignment that looks only at a band around the diagonal
-as wide as the allowed distance. Groups are the connected components of the
+as wide as the allowed distance. Those compared with the same first text then
+get new picks from the runs that it lacks and are compared again, until no two
+agree: so texts that share only a frequent passage part, and near copies among
+them meet, without a comparison of all pairs. Groups are the connected components of the
 confirmed links; equal texts are in one group from the start.
 
 Defined cases: a NULL text counts as empty; equal texts, empty ones included,
@@ -49,11 +52,11 @@ def words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
-def order_minhash(word_hashes: np.ndarray, picks: int = PICKS, size: int = PICK_SIZE) -> np.ndarray:
-    """The picks of a text as one 64-bit number each; none for a text without words."""
+def word_runs(word_hashes: np.ndarray) -> np.ndarray:
+    """A hash for each run of words; a shorter text is one run, a text without words has none."""
     n = len(word_hashes) - RUN_WORDS + 1
     if not len(word_hashes):
-        return np.zeros(0, "int64")
+        return np.zeros(0, "uint64")
     with np.errstate(over="ignore"):
         runs = np.zeros(max(n, 1), "uint64")
         for j in range(min(RUN_WORDS, len(word_hashes))):
@@ -66,6 +69,14 @@ def order_minhash(word_hashes: np.ndarray, picks: int = PICKS, size: int = PICK_
             place = np.arange(len(runs))
             runs = runs.copy()
             runs[order] = in_order + (place - np.maximum.accumulate(np.where(new, place, 0))).astype("uint64") * _MIX[0]
+    return runs
+
+
+def order_minhash(runs: np.ndarray, picks: int = PICKS, size: int = PICK_SIZE) -> np.ndarray:
+    """The picks from a text's runs as one 64-bit number each; none without runs."""
+    if not len(runs):
+        return np.zeros(0, "int64")
+    with np.errstate(over="ignore"):
         found = np.empty(picks, "uint64")
         for i in range(picks):
             hashes = (runs ^ (_MIX[1] * np.uint64(i + 1))) * _MIX[2]
@@ -151,33 +162,89 @@ def alike(a: list, b: list, min_similarity: float = MIN_SIMILARITY) -> bool:
         band = min(most, band * 8)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_hashes(split: list[list[str]]) -> list[np.ndarray]:
     import pandas as pd
 
+    flat = [w for ws in split for w in ws]
+    codes, distinct = pd.factorize(np.array(flat, dtype=object)) if flat else (np.zeros(0, int), np.zeros(0, object))
+    hashed = pd.util.hash_array(np.asarray(distinct, dtype=object), categorize=False)[codes] if flat else np.zeros(0, "uint64")
+    ends = np.cumsum([len(ws) for ws in split])
+    return [hashed[end - len(ws) : end] for ws, end in zip(split, ends)]
+
+
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        split = [words(t) for t in batch.column(1).to_pylist()]
-        flat = [w for ws in split for w in ws]
-        codes, distinct = pd.factorize(np.array(flat, dtype=object)) if flat else (np.zeros(0, int), np.zeros(0, object))
-        hashed = pd.util.hash_array(np.asarray(distinct, dtype=object), categorize=False)[codes] if flat else np.zeros(0, "uint64")
-        ends = np.cumsum([len(ws) for ws in split])
-        picks = [order_minhash(hashed[end - len(ws) : end]) for ws, end in zip(split, ends)]
+        picks = [order_minhash(word_runs(h)) for h in _word_hashes([words(t) for t in batch.column(1).to_pylist()])]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(2), pa.array(picks, pa.list_(pa.int64()))], ["id", "digest", "picks"]
         )
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the texts that follow a head with it; rows come sorted, heads first."""
-    head, group = [], None
+def _further_picks(runs: np.ndarray, left: bytes | None, first_runs: np.ndarray, linked: bool, path: int) -> tuple[bytes, np.ndarray]:
+    """The runs left after a comparison, as bits, and picks from them that only texts with the same path share.
+
+    A text that the first one holds nearly whole, but is unlike as it is much
+    longer, keeps its runs: it can still be like others that the first one holds.
+    """
+    before = np.ones(len(runs), bool) if left is None else np.unpackbits(np.frombuffer(left, "uint8"), count=len(runs)).astype(bool)
+    after = before & ~np.isin(runs, first_runs)
+    if not linked and after.sum() <= (1 - MIN_SIMILARITY) * len(runs):
+        after = before
+    with np.errstate(over="ignore"):
+        own = _mixed(runs[after] ^ np.array([path], "int64").view("uint64"))
+    return np.packbits(after).tobytes(), order_minhash(own, size=1)
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the texts that follow a first one with it; rows come sorted, first texts first."""
+    head, head_runs, group = [], None, None
     for batch in batches:
-        links = []
-        for first, part, is_member, member, text in zip(*(batch.column(i).to_pylist() for i in range(5))):
+        rows = []
+        for first, part, is_member, member, path, left, text in zip(*(c.to_pylist() for c in batch.columns)):
+            own = words(text)
             if not is_member:
-                head, group = words(text), (first, part)
-            elif group == (first, part) and alike(head, words(text)):
-                links.append((first, member))
-        a, b = zip(*links) if links else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+                head, head_runs, group = own, word_runs(_word_hashes([own])[0]), (first, part)
+            elif group == (first, part):
+                linked = alike(head, own)
+                rows.append((first, member, linked, path, *_further_picks(word_runs(_word_hashes([own])[0]), left, head_runs, linked, path)))
+        columns = list(zip(*rows)) or [()] * 6
+        types = pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.list_(pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["a", "b", "linked", "path", "left", "picks"])
+
+
+def confirmed_links(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """``(a, b)`` for texts ``(id, text)`` found alike, ``a < b``, from their first picks ``(id, pick)``."""
+    members = members.select("id", "pick", F.lit(0).cast("bigint").alias("path"), F.lit(None).cast("binary").alias("left"))
+    links = None
+    while True:
+        # The first text of each pick that several have: within parts of its members, then among those.
+        members = members.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int"))
+        in_pick = Window.partitionBy("pick")
+        firsts = members.groupBy("pick", "part").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        firsts = firsts.select("pick", "part", F.min("first").over(in_pick).alias("first"), F.max("last").over(in_pick).alias("last"))
+        pairs = members.join(firsts.where("first < last").drop("last"), ["pick", "part"]).where("id > first")
+        # The path names the first texts that a text was compared with.
+        pairs = pairs.groupBy("first", "part", "id", F.xxhash64("path", "first").alias("path")).agg(F.min("left").alias("left"))
+        pairs = stored(pairs, "near-duplicate-pairs")
+        if links is not None and pairs.isEmpty():
+            return links
+
+        # Each text travels to the texts it is compared with; a first one goes to every part that has members.
+        wanted = pairs.select("first", "part", F.lit(True).alias("is_member"), "id", "path", "left").union(
+            pairs.select("first", "part").distinct().select("first", "part", F.lit(False), "first", F.lit(None), F.lit(None))
+        )
+        wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("first", "part", "is_member", "path", "left")).alias("to"))
+        # Later comparisons are among these texts only.
+        sent = stored(texts.join(wanted, "id").select("id", "text", "to"), "near-duplicate-candidates")
+        texts = sent.select("id", "text")
+        sent = sent.select(F.explode("to").alias("to"), "id", "text")
+        sent = sent.select("to.first", "to.part", "to.is_member", "id", "to.path", "to.left", "text")
+        sent = sent.repartition("first", "part").sortWithinPartitions("first", "part", "is_member")
+        compared = sent.mapInArrow(_compared, "a bigint, b bigint, linked boolean, path bigint, left binary, picks array<bigint>")
+        compared = stored(compared, "near-duplicate-compared")
+        found = compared.where("linked").select("a", "b")
+        links = found if links is None else links.union(found)
+        members = compared.select(F.col("b").alias("id"), F.explode("picks").alias("pick"), "path", "left")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -214,24 +281,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
     distinct = stored(distinct, "near-duplicate-texts")
 
-    # The first text of each pick: within parts of its members, then among those.
-    members = distinct.select("id", F.explode("picks").alias("pick")).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)))
-    in_part, in_pick = Window.partitionBy("pick", "part"), Window.partitionBy("pick")
-    firsts = members.withColumn("of_part", F.min("id").over(in_part))
-    heads = firsts.where("id = of_part").withColumn("first", F.min("id").over(in_pick))
-    pairs = firsts.where("id > of_part").select(F.col("of_part").alias("first"), "id")
-    pairs = pairs.union(heads.where("id > first").select("first", "id")).distinct()
-    pairs = stored(pairs.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int")), "near-duplicate-pairs")
-
-    # Each text travels to the texts it is compared with; a head goes to every part that has members.
-    wanted = pairs.select("first", "part", F.lit(True).alias("is_member"), "id").union(
-        pairs.select("first", "part").distinct().select("first", "part", F.lit(False), "first")
-    )
-    wanted = wanted.groupBy("id").agg(F.collect_set(F.struct("first", "part", "is_member")).alias("to"))
-    sent = texts.join(wanted, "id").select(F.explode("to").alias("to"), "id", "text")
-    sent = sent.select("to.first", "to.part", "to.is_member", "id", "text")
-    compared = sent.repartition("first", "part").sortWithinPartitions("first", "part", "is_member")
-    groups = components(compared.mapInArrow(_confirmed, "a bigint, b bigint"))
+    links = confirmed_links(texts, distinct.select("id", F.explode("picks").alias("pick")))
+    groups = components(links.distinct())
 
     by_text = distinct.join(groups, "id", "left").select("digest", F.coalesce("group_id", "id").alias("group_id"), "copies", "id")
     moved = by_text.where("copies > 1 or group_id < id").select("digest", "group_id")

@@ -84,6 +84,28 @@ def test_near_duplicate_groups(make_docs, odd_rows):
     assert near_duplicates.duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_around_a_frequent_passage(make_docs):
+    # Made-up words: most of each text is a passage that all share, and only pairs share the rest.
+    passage, rows = [f"common{j}" for j in range(77)], []
+    for pair in range(300):
+        text = passage + [f"own{pair}x{j}" for j in range(23)]
+        edited, dice = list(text), random.Random(pair)
+        for at in dice.sample(range(100), 3):
+            edited[at] = f"new{pair}x{at}"
+        rows += [(2 * pair, " ".join(text), "a"), (2 * pair + 1, " ".join(edited), "a")]
+    got = {r.id: r.group_id for r in near_duplicates.duplicate_groups(make_docs(rows)).collect()}
+    assert got == {i: i - i % 2 for i, _, _ in rows}
+
+
+def test_near_copies_of_an_excerpt(make_docs):
+    # The longest text holds all of the excerpt that the others repeat.
+    whole = prose(7, 400).split()
+    near = [w if j % 50 else f"new{j}" for j, w in enumerate(whole[:200])]
+    rows = [(1, " ".join(whole), "a"), (2, " ".join(whole[:200]), "a"), (3, " ".join(near), "a"), (4, " ".join(whole[250:]), "a")]
+    got = {r.id: r.group_id for r in near_duplicates.duplicate_groups(make_docs(rows)).collect()}
+    assert got == {1: 1, 2: 2, 3: 2, 4: 4}
+
+
 def test_licences(make_docs, odd_rows):
     rows = [(100 + i, "\n".join(prose(50 * i + j, 12) for j in range(20)), "a") for i in range(30)]
     stated = [(200, f"{prose(1, 9)}\n{prose(2, 5)} Released under the MIT License.", "a"), (201, "Licensed under CC BY-NC 4.0.", "a")]
