@@ -8,6 +8,10 @@ unknown by the model itself and are not looked at further. A family is reported
 where its probability reaches a limit set on paragraphs the model has not seen,
 and where the paragraph holds most of the words of one of the family's notices.
 
+A paragraph is the text between blank lines, without comment marks and with its
+wrapped lines joined. As a short notice may be one line of a long paragraph, each
+line is judged by itself as well.
+
 Defined cases: a NULL text counts as empty; a document without a licence has an
 empty list; rows that repeat an id each get a row.
 """
@@ -66,6 +70,7 @@ MAX_BACKGROUND = 4_000
 FEATURES = 2**18
 MIN_SHARED = 0.75
 WORDS = r"[^\p{L}\p{N}]+"
+COMMENT_MARKS = r"(?m)^[ \t]*(?:<!--|[#*/;%-]+)"
 
 
 @dataclass(frozen=True)
@@ -88,6 +93,18 @@ def ngrams(paragraph: Column) -> Column:
     return let(words, with_pairs)
 
 
+def passages(text: Column, speaking: str) -> Column:
+    """``(part, paragraph)``: the paragraphs and lines that match a pattern, each with the number of its paragraph."""
+
+    def of_part(part: Column, i: Column) -> Column:
+        joined = F.array(F.replace(part, F.lit("\n"), F.lit(" ")))
+        found = F.filter(F.array_distinct(F.concat(joined, F.split(part, "\n"))), lambda p: p.rlike(speaking))
+        return F.transform(found, lambda p: F.struct(i.alias("part"), p.alias("paragraph")))
+
+    parts = F.split(F.regexp_replace(text, COMMENT_MARKS, ""), r"\n\s*\n")
+    return F.when(text.rlike(speaking), F.flatten(F.transform(parts, of_part)))
+
+
 def paragraphs(docs: DataFrame, text_col: str) -> DataFrame:
     """Lines of all texts that hold a letter."""
     lines = docs.select(F.explode(F.split(text_or_empty(text_col), "\n")).alias("paragraph"))
@@ -159,11 +176,11 @@ def scanned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mod
     model = model or fitted(docs, text_col)
     words = "|".join(_speaking_words(model)) or "(?!)"
     speaking = rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{words})(?![\p{{L}}\p{{N}}])"
-    lines = F.filter(F.split(text_or_empty(text_col), "\n"), lambda line: line.rlike(speaking))
+    lines = passages(text_or_empty(text_col), speaking)
     read = docs.select(F.monotonically_increasing_id().alias("doc"), F.col(id_col).alias("id"), lines.alias("lines"))
     read = stored(read, "licence-paragraphs")
-    rows = read.select("doc", F.posexplode("lines").alias("line", "paragraph"))
-    rows = rows.select(F.struct("doc", "line").alias("row"), "paragraph")
+    rows = read.select("doc", F.posexplode("lines").alias("line", "found"))
+    rows = rows.select(F.struct("doc", "line", "found.part").alias("row"), "found.paragraph")
     likely = probabilities(rows, model).where(F.col("probability") >= model.limit)
 
     # Confirmed where most words of one notice of the family stand in the paragraph.
@@ -176,7 +193,7 @@ def scanned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mod
     )
     stated = likely.join(rows, "row").where(shared)
     by_doc = stated.groupBy(F.col("row.doc").alias("doc")).agg(
-        F.sort_array(F.collect_set("family")).alias("licences"), F.count(F.lit(1)).alias("n_paragraphs")
+        F.sort_array(F.collect_set("family")).alias("licences"), F.size(F.collect_set("row.part")).cast("bigint").alias("n_paragraphs")
     )
     return read.join(by_doc, "doc", "left").select(
         "id", F.coalesce("licences", F.array().cast("array<string>")).alias("licences"),

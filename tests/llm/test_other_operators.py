@@ -113,6 +113,23 @@ def test_licences(make_docs, odd_rows):
     assert {i: x for i, x in got.items() if x} == {200: ["mit"], 201: ["cc-by-nc-4.0"]}
 
 
+def test_wrapped_licence_notices(make_docs):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are
+# met:"""
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    rows = [(100 + i, "\n".join(prose(50 * i + j, 12) for j in range(20)), "a") for i in range(30)]
+    stated = [(200 + i, f"{prose(i, 9)}\n\n{notice}\n\n{prose(i, 20)}", "a") for i, notice in enumerate((mit, bsd, gpl))]
+    got = {r.id: (r.licences, r.n_paragraphs) for r in licences.scanned(make_docs(rows + stated)).collect() if r.licences}
+    assert got == {200: (["mit"], 1), 201: (["bsd-3-clause"], 1), 202: (["gpl-3.0"], 1)}
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a b/", "<p>é"), (2, "u", "<p>é"), (3, None, None), (4, "u", ""), (5, "u", "x\r\n\r\ny" * 50_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
