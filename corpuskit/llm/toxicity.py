@@ -96,8 +96,8 @@ class ToxicityModel:
         table = counts.reshape(28, 28, 28)
         self.log_chance = np.log(table / table.sum(2, keepdims=True)).tolist()
 
-    def restored(self, written: str) -> str:
-        """The likeliest word behind the characters of a disguised one."""
+    def restored(self, written: str, several: bool = False) -> str:
+        """The likeliest word behind the characters of a disguised one, or the likeliest ``several`` with spaces between."""
         states = {(EDGE, EDGE): (0.0, "")}
         run = 0
         for i, c in enumerate(written):
@@ -119,6 +119,11 @@ class ToxicityModel:
                 for state, total, out in options:
                     if state not in reached or reached[state][0] < total:
                         reached[state] = total, out
+            if several:  # a word may end after any letter
+                for (a, b), (score, word) in list(reached.items()):
+                    total = score + self.log_chance[a][b][EDGE]
+                    if b != EDGE and ((b, EDGE) not in reached or reached[b, EDGE][0] < total):
+                        reached[b, EDGE] = total, word + " "
             states = reached
         return max((score + self.log_chance[a][b][EDGE], word) for (a, b), (score, word) in states.items())[1]
 
@@ -146,7 +151,10 @@ class ToxicityModel:
     def spaced_weight(self, letters: str) -> float:
         """Weight of the words spelled by single characters with spaces between."""
         joined = letters.replace(" ", "")
-        return max(self.weight(joined[i : i + 40]) for i in range(0, len(joined), 20))
+        # Stretches overlap by more than a word.
+        stretches = [joined[i : i + 200] for i in range(0, max(1, len(joined) - 40), 160)]
+        found = {word for stretch in stretches for word in self.restored(stretch, several=True).split()}
+        return max(self.weight(word) for word in found | {joined})
 
     def score(self, evidence: list[float]) -> float:
         total = self.weights[0] + sum(w * e for w, e in zip(self.weights[1:], evidence))

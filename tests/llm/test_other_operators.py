@@ -39,9 +39,11 @@ def test_toxicity_restores_disguised_words(spark):
     labelled = spark.createDataFrame(rows, "id long, text string, toxic int")
     model = toxicity.fitted(labelled, labelled)
     tests = [(1, "what a sn4rkw1t"), (2, "b l o r f i n g thing"), (3, "s.n.a.r.k.w.i.t"), (4, "blooorfing"), (5, prose(999, 500)), (6, None), (7, "555-3733 #### !!")]
+    spaced = ["such a s n a r k w i t", "y o u b l o r f i n g thing", "k a l o m i s n a r k w i t"]
+    tests += [(10 + i, text) for i, text in enumerate(spaced)]
     docs = spark.createDataFrame(tests, "doc_id long, text string")
     got = {r.id: r.score for r in toxicity.scored(docs, model).collect()}
-    assert min(got[i] for i in (1, 2, 3, 4)) > 0.5 > max(got[i] for i in (5, 6, 7))
+    assert min(got[i] for i in (1, 2, 3, 4, 10, 11, 12)) > 0.5 > max(got[i] for i in (5, 6, 7))
     nothing = toxicity.fitted(docs.limit(0), labelled.limit(0))
     assert len(toxicity.scored(docs, nothing).collect()) == len(tests)
 
