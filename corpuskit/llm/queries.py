@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from corpuskit.llm import (
+    collocations,
     fingerprints,
+    hard_negatives,
     html_text,
     licences,
     mixing,
@@ -22,21 +24,24 @@ from corpuskit.llm import (
     packing,
     quality,
     secrets,
+    token_files,
     toxicity,
     web_archive,
 )
+from corpuskit.operators.sizing import work_folder
 from corpuskit.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return read_table(spark, folder, "documents", ["doc_id", "text", *columns])
 
 
-def tokenizer_file() -> str:
-    """The tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,3 +146,33 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     plan = mixing.mixing_plan(_documents(spark, folder, "source"))
     taken = (F.col("size") * F.size("shards")).cast("bigint")
     return plan.select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"), "shards")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, with components rounded down to 256ths.
+
+    Every seventh row gets the next label, so that labels and vectors do not
+    agree everywhere.
+    """
+    rows = read_table(spark, folder, "embeddings", ["vec_id", "embedding", "label"])
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = rows.where(finite).select(
+        "vec_id",
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"),
+    )
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0, "vec_id")
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids, written to compact files and read back; the ids of each are given as a checksum."""
+    files = token_files.written(_documents(spark, folder), tokenizer_file(BYTE_TOKENIZER), work_folder(spark, "token-files"))
+    docs = token_files.read_back(files)
+    return docs.select(
+        F.col("id").alias("doc_id"), "start", F.size("ids").cast("bigint").alias("n_tokens"), ids_checksum("ids").alias("ids_crc32")
+    )
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language in the documents whose words belong together most."""
+    return collocations.collocations(_documents(spark, folder, "lang"))
