@@ -35,7 +35,7 @@ WINDOW_PERCENT = 30, 90
 BLOCK_ROWS = 8192
 PART_ANCHORS = 8192
 CHILDREN = 16
-LEAF_ROWS = 128
+LEAF_ROWS = 512
 
 
 class CoverTree:
@@ -64,9 +64,9 @@ class CoverTree:
                 todo.append(len(self.rows))
                 self._add(points, rows, centre)
             self.rows[node] = None
-        self.of_leaf = {i: (ids[r], labels[r], vectors[r]) for i, r in enumerate(self.rows) if r is not None}
+        exact = vectors.astype("float64") if self.norm < 2**52 else vectors
+        self.of_leaf = {i: (ids[r], labels[r], exact[r]) for i, r in enumerate(self.rows) if r is not None}
         self.centres, self.angles = points[self.centres], np.array(self.angles)
-        self.children = [np.array(c) for c in self.children]
 
     def _add(self, points: np.ndarray, rows: np.ndarray, centre: int) -> None:
         self.centres.append(centre)
@@ -88,40 +88,51 @@ class CoverTree:
             if (nearest == i).any():
                 yield rows[nearest == i], c
 
-    def bounds(self, nodes: np.ndarray, vector: np.ndarray, norm: float) -> tuple[np.ndarray, np.ndarray]:
-        """The least and greatest score that a row of each node can have, with some room for rounding."""
-        scale = norm * self.norm
-        if not scale:
-            return np.zeros(len(nodes)), np.zeros(len(nodes))
-        angle = np.arccos(np.clip(self.centres[nodes, :-1] @ vector / norm, -1, 1))
-        least = np.cos(np.minimum(angle + self.angles[nodes], np.pi))
-        most = np.cos(np.maximum(angle - self.angles[nodes], 0))
-        return (least - 1e-6) * scale, (most + 1e-6) * scale
+
+class Search:
+    """The scores of a tree's rows for one vector; those of a leaf are computed once, when a search gets there."""
+
+    def __init__(self, tree: CoverTree, vector: np.ndarray) -> None:
+        self.tree, self.vector = tree, vector
+        norm = float(np.sqrt((vector.astype("float64") ** 2).sum()))
+        scale = norm * tree.norm
+        # Floating point is exact for whole numbers of this size, and faster.
+        self.is_small = scale < 2**52
+        # The least and greatest score that a row of each node can have, with some room for rounding.
+        angle = np.arccos(np.clip(tree.centres[:, :-1] @ vector / (norm or 1.0), -1, 1))
+        self.least = (np.cos(np.minimum(angle + tree.angles, np.pi)) - 1e-6) * scale
+        self.most = (np.cos(np.maximum(angle - tree.angles, 0)) + 1e-6) * scale
+        self.scores: dict[int, np.ndarray] = {}
+
+    def leaf_scores(self, node: int) -> np.ndarray:
+        if node not in self.scores:
+            vectors = self.tree.of_leaf[node][2]
+            self.scores[node] = (vectors @ self.vector.astype("float64")).astype("int64") if self.is_small else vectors.astype("int64") @ self.vector
+        return self.scores[node]
 
     def best(
-        self, vector: np.ndarray, k: int, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray],
-        low: float = -np.inf, high: float = np.inf,
+        self, k: int, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray], low: float = -np.inf, high: float = np.inf
     ) -> list[tuple[int, int]]:
         """``(id, score)`` of the ``k`` best wanted rows with scores from ``low`` to ``high``, ties by id."""
-        norm = float(np.sqrt((vector.astype("float64") ** 2).sum()))
         found_ids, found = np.zeros(0, "int64"), np.zeros(0, "int64")
         heap = [(-np.inf, 0)]
         while heap:
             most, node = heapq.heappop(heap)
             if len(found) == k and -most < found[-1]:
                 break
-            if node in self.of_leaf:
-                ids, labels, vectors = self.of_leaf[node]
-                scores = vectors @ vector
-                inside = wanted(ids, labels) & (scores >= low) & (scores <= high)
+            if node in self.tree.of_leaf:
+                scores = self.leaf_scores(node)
+                least = max(low, found[-1]) if len(found) == k else low
+                inside = np.flatnonzero((scores >= least) & (scores <= high))
+                ids, labels, _ = self.tree.of_leaf[node]
+                inside = inside[wanted(ids[inside], labels[inside])]
                 found_ids, found = np.append(found_ids, ids[inside]), np.append(found, scores[inside])
                 order = np.lexsort((found_ids, -found))[:k]
                 found_ids, found = found_ids[order], found[order]
             else:
-                nodes = self.children[node]
-                least, most = self.bounds(nodes, vector, norm)
-                for i in np.flatnonzero((most >= low) & (least <= high)):
-                    heapq.heappush(heap, (-most[i], int(nodes[i])))
+                for child in self.tree.children[node]:
+                    if self.most[child] >= low and self.least[child] <= high:
+                        heapq.heappush(heap, (-self.most[child], child))
         return list(zip(found_ids.tolist(), found.tolist()))
 
 
@@ -206,14 +217,14 @@ def hard_negatives(
     low, high = window_percent
 
     def positives_of(tree: CoverTree, anchor: int, label: int, vector: np.ndarray, _: list) -> list[tuple]:
-        best = tree.best(vector, positives, lambda ids, labels: (labels == label) & (ids != anchor))
+        best = Search(tree, vector).best(positives, lambda ids, labels: (labels == label) & (ids != anchor))
         return [(anchor, i, score) for i, score in best]
 
     def negatives_of(tree: CoverTree, anchor: int, label: int, vector: np.ndarray, known: list) -> list[tuple]:
-        found = []
+        search, found = Search(tree, vector), []
         for positive in known:
             p = positive["score"]
-            best = tree.best(vector, negatives, lambda _, labels: labels != label, -(-low * p // 100), high * p // 100)
+            best = search.best(negatives, lambda _, labels: labels != label, -(-low * p // 100), high * p // 100)
             found += [(anchor, positive["id"], p, i, score) for i, score in best]
         return found
 
