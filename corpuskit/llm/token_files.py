@@ -46,9 +46,9 @@ PACKED_SHARE = 0.95
 # A task starts a new file once the current one has so many ids.
 FILE_IDS = 2**26
 # Texts are encoded, and ids read back, in parts of about this size.
-PART_BYTES = 2**24
+PART_BYTES = 2**23
 # Distinct words whose ids a worker process keeps at hand.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 450_000
 MAGIC = b"PFORIDS1"
 
 
