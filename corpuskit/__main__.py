@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 
 from corpuskit.operators.lemmas import Lexicon
 from corpuskit.plans.etl import JobSettings, run_corpus_job
-from corpuskit.sources import feed, json_files, tables
+from corpuskit.sources import feed, json_arrays, json_files, tables
 from corpuskit.sources.artefacts import write_parquet
 
 
@@ -48,8 +48,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.format == "parquet":
         records, latest = spark.read.parquet(args.records), True
     else:
-        lines = json_files.read_json_array_lines(spark, args.records) if args.format == "json" else json_files.read_json_lines(spark, args.records)
-        parsed = feed.parse_feed(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        if args.format == "json":
+            parsed = json_arrays.parse_json_arrays(json_arrays.read_export_lines(spark, args.records))
+        else:
+            parsed = feed.parse_feed(json_files.read_json_lines(spark, args.records))
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         write_parquet(feed.feed_rejects(parsed), os.path.join(args.out, "quarantine"))
         records, latest = feed.wrap_records(feed.feed_records(parsed)), False
     settings = JobSettings(

@@ -6,10 +6,11 @@ sorted there by a three-way quicksort of pointers, word by word: the part that
 equals the pivot is one phrase, its size the phrase's count, and the next word
 splits it further. Parts below the least count are abandoned at once.
 
-Before that, suffixes that cannot matter are left out. Pairs of words are counted
-by hash; those with enough occurrences set bits in a filter of fixed size, and a
-suffix ends before the first pair that is not in it. A hash that collides only
-lets more suffixes through: the counts are made on the words themselves.
+Before that, suffixes that cannot matter are left out. Single words and pairs are
+counted by hash, then the runs of three words whose pairs are frequent. Those with
+enough occurrences set bits in a filter of fixed size, and a suffix ends where its
+leading words are not in it. A hash that collides only lets more suffixes through:
+the counts are made on the words themselves.
 Suffixes that are equal within a part of a task travel as one, with their number.
 
 Defined cases: a NULL text has no words; a NULL language is ``und``; rows that
@@ -26,6 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ SCALE = 2_000_000
 COVERED_PERCENT = 80
 FILTER_BITS = 2**27
 # Texts are read in parts of about this size.
-PART_BYTES = 2**24
+PART_BYTES = 2**22
 
 WORD, SPACE, BREAK = 0, 1, 2
 _KIND = np.zeros(256, "uint8")
@@ -88,14 +90,16 @@ def _hashes(values: pa.Array) -> np.ndarray:
     return pd.util.hash_array(np.array(values.to_pylist(), dtype=object), categorize=False)
 
 
-def leading_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word in its language, and for each word with the next one."""
+def leading_keys(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes for each word in its language: alone, with the next one and with the next two."""
     with np.errstate(over="ignore"):
         own, lang = _hashes(words.words)[words.codes], _hashes(words.lang_names)[words.langs]
         single = (own ^ lang * _MIX[0]) * _MIX[1]
         single ^= single >> np.uint64(31)
         pair = (single + np.append(own[1:], own[:1])) * _MIX[0]
-        return single, pair ^ (pair >> np.uint64(29))
+        pair ^= pair >> np.uint64(29)
+        triple = (pair + np.append(pair[1:], pair[:1]) * _MIX[1]) * _MIX[0]
+        return single, pair, triple ^ (triple >> np.uint64(30))
 
 
 def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -111,7 +115,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
 
 
 class LeadingFilter:
-    """The words and word pairs that may occur often enough, as bits in slices by hash."""
+    """The leading words that may occur often enough, as bits in slices by hash."""
 
     def __init__(self, slices: dict[int, bytes], buckets: int) -> None:
         self.bits = FILTER_BITS // buckets // 8 * 8
@@ -129,13 +133,27 @@ def _bit(keys: np.ndarray, bits: int) -> np.ndarray:
     return ((keys & np.uint64(0xFFFFFFFF)) * np.uint64(bits)) >> np.uint64(32)
 
 
-def leading_filter(texts: DataFrame, min_count: int, buckets: int) -> LeadingFilter:
-    """Count the hashes of all words and word pairs of ``(lang, text)``; at most FILTER_BITS reach the driver."""
+def _followed(often: np.ndarray) -> np.ndarray:
+    """Where a place and the next one both hold."""
+    return often & np.append(often[1:], False)
+
+
+def leading_filter(texts: DataFrame, min_count: int, buckets: int, pairs: Broadcast[LeadingFilter] | None = None) -> LeadingFilter:
+    """Count hashes of leading words in ``(lang, text)``; at most FILTER_BITS reach the driver.
+
+    These are all single words and pairs or, once the frequent pairs are known,
+    runs of three words.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _parts(batches):
-            single, pair = leading_keys(words)
-            keys, n = np.unique(np.concatenate([single, pair[words.following > 0]]), return_counts=True)
+            single, pair, triple = leading_keys(words)
+            has_next = words.following > 0
+            if pairs:
+                wanted = triple[_followed(has_next & pairs.value.has(pair))]
+            else:
+                wanted = np.concatenate([single, pair[has_next]])
+            keys, n = np.unique(wanted, return_counts=True)
             cuts = np.searchsorted(_bucket(keys, buckets), np.arange(buckets + 1))
             low, n = (keys & np.uint64(0xFFFFFFFF)).astype("<u4"), np.minimum(n, min_count).astype("<u4")
             filled = np.flatnonzero(cuts[1:] > cuts[:-1])
@@ -169,34 +187,31 @@ def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, n
 
 
-def suffix_rows(words: Words, passing: LeadingFilter) -> Iterator[tuple[int, list[pa.Array], np.ndarray, np.ndarray]]:
+def suffix_rows(
+    words: Words, pairs: LeadingFilter, triples: LeadingFilter
+) -> Iterator[tuple[int, list[pa.Array], np.ndarray, np.ndarray]]:
     """Distinct suffixes: leading words they are dealt out by, language and four words, number, hash of the leading words.
 
     With 0, 1 and 2 leading words come all words of a language, words and pairs.
     Longer suffixes are dealt out by three words, as one pair may begin very many.
     """
-    single, pair = leading_keys(words)
-    often = (words.following > 0) & passing.has(pair)
-    reach = often.astype("int8")
-    for _ in range(MAX_WORDS - 2):
-        reach[:-1] = np.where(often[:-1], 1 + reach[1:], 0)
-    reach = np.minimum(reach, MAX_WORDS - 1)
+    single, pair, triple = leading_keys(words)
+    often = (words.following > 0) & pairs.has(pair)
+    longer = _followed(often)
+    longer[longer] = triples.has(triple[longer])
 
     def rows(leading: int, at: np.ndarray, length: np.ndarray | int) -> tuple[int, list[pa.Array], np.ndarray, np.ndarray]:
         columns = [np.where(length > i, words.codes[np.minimum(at + i, len(words.codes) - 1)], -1) for i in range(MAX_WORDS)]
         first, n = _distinct(words.langs[at], *[c for i, c in enumerate(columns) if leading > i or leading == 3])
         taken = [words.words.take(pa.array(c[first], pa.int32(), mask=c[first] < 0)) for c in columns]
-        with np.errstate(over="ignore"):
-            third = pair[at[first]] * _MIX[1] ^ pair[np.minimum(at[first] + 1, len(pair) - 1)]
-        key = (np.zeros(len(first), "uint64"), single[at[first]], pair[at[first]], third)[leading]
+        key = np.zeros(len(first), "uint64") if not leading else (single, pair, triple)[leading - 1][at[first]]
         return leading, [words.lang_names.take(pa.array(words.langs[at[first]])), *taken], n, key
 
     everywhere = np.arange(len(words.codes))
     yield rows(0, everywhere, 0)
-    yield rows(1, np.flatnonzero(passing.has(single)), 1)
-    yield rows(2, np.flatnonzero(reach >= 1), 2)
-    longer = np.flatnonzero(reach >= 2)
-    yield rows(3, longer, reach[longer] + 1)
+    yield rows(1, np.flatnonzero(pairs.has(single)), 1)
+    yield rows(2, np.flatnonzero(often), 2)
+    yield rows(3, np.flatnonzero(longer), 3 + _followed(longer)[longer])
 
 
 def quicksorted(keys: list[np.ndarray], n: np.ndarray, least: int, first_depth: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -247,12 +262,13 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(lang_col).cast("string").alias("lang"), text_or_empty(text_col).alias("text"))
-    passing = spark.sparkContext.broadcast(leading_filter(texts, min_count, buckets))
+    pairs = spark.sparkContext.broadcast(leading_filter(texts, min_count, buckets))
+    triples = spark.sparkContext.broadcast(leading_filter(texts, min_count, buckets, pairs))
     names = ["lang", *[f"w{i}" for i in range(1, MAX_WORDS + 1)]]
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _parts(batches):
-            for leading, columns, n, key in suffix_rows(words, passing.value):
+            for leading, columns, n, key in suffix_rows(words, pairs.value, triples.value):
                 bucket = pa.array(_bucket(key, buckets).astype("int32"))
                 kind = pa.array(np.full(len(n), leading, "int32"))
                 yield pa.RecordBatch.from_arrays([kind, bucket, *columns, pa.array(n)], ["leading", "bucket", *names, "n"])

@@ -62,3 +62,10 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run's outputs."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared working folder and read back, so that later steps don't compute it again."""
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -38,7 +38,7 @@ from corpuskit.operators.records import (
     split_rejected,
     unwrap_values,
 )
-from corpuskit.operators.sizing import work_folder
+from corpuskit.operators.sizing import stored, work_folder
 from corpuskit.plans.etl import (
     JobSettings,
     merged_petitions,
@@ -48,6 +48,7 @@ from corpuskit.plans.etl import (
     term_matrix_long,
 )
 from corpuskit.sources import feed as feed_source
+from corpuskit.sources import json_arrays
 from corpuskit.sources import tables
 from corpuskit.sources.artefacts import write_parquet
 
@@ -539,6 +540,19 @@ def feed_quality(spark: SparkSession, folder: str) -> DataFrame:
     return feed_source.feed_file_quality(feed_source.parse_feed(tables.read_feed(spark, folder)))
 
 
+def export_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and quarantine of the JSON array exports, each written as its own table and returned as written.
+
+    ``record_no`` is the place in the file's array. A file that is not one sound
+    array has a single row with ``record_no`` 0.
+    """
+    parsed = json_arrays.parse_json_arrays(json_arrays.export_lines(tables.read_exports(spark, folder)))
+    columns = [F.col("feed_file").alias("export_file"), F.col("line_no").alias("record_no"), "label", "abstract", "numberOfSignatures", "reason"]
+    is_valid = F.col("reason").isNull()
+    records = stored(parsed.where(is_valid).select(*columns), "export-records")
+    return records.unionByName(stored(parsed.where(~is_valid).select(*columns), "export-quarantine"))
+
+
 # Whole jobs
 
 

@@ -1,17 +1,9 @@
-"""Petition records straight from JSON files, checked by the feed's validity rules.
+"""Petition records from JSON Lines files, one record object per line.
 
-Two layouts are read:
-
-- a JSON array of record objects per file (the export format of the original
-  job). Spark cannot split one JSON document, so each file is parsed by one
-  task; the array is then exploded and its elements checked in parallel.
-- JSON Lines, one record object per line, which Spark splits freely; this is
-  the layout to use for large inputs.
-
-Both give the columns of a feed table, ``feed_file, line_no, payload``, so
+The result has the columns of a feed table, ``feed_file, line_no, payload``, so
 :func:`corpuskit.sources.feed.parse_feed` applies the same rules and reasons.
-``line_no`` is the 1-based place in the array; a JSON Lines read has no line
-numbers (Spark's text reader keeps no positions) and leaves it NULL.
+Spark's text reader keeps no positions, so ``line_no`` is NULL. Files that hold a
+JSON array are read by :mod:`corpuskit.sources.json_arrays`.
 """
 
 from __future__ import annotations
@@ -20,28 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-ARRAY_SCHEMA = "label variant, abstract variant, numberOfSignatures variant, _corrupt_record string"
-
-
-def read_json_array_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each element of the JSON array in each file as one feed line.
-
-    Elements are read one by one, so a file may be larger than a value can be.
-    A file that is not sound JSON gives one line with its content, which the
-    feed's rules reject as malformed.
-    """
-    rows = spark.read.schema(ARRAY_SCHEMA).option("multiLine", True).json(path)
-    record = F.to_json(F.struct("label", "abstract", "numberOfSignatures"))
-    # A file is read by one task in order, so ids within it count up by one.
-    read = rows.select(
-        F.col("_metadata.file_path").alias("feed_file"),
-        F.monotonically_increasing_id().alias("place"),
-        F.coalesce("_corrupt_record", record).alias("payload"),
-    )
-    firsts = read.groupBy("feed_file").agg(F.min("place").alias("first"))
-    return read.join(firsts, "feed_file").select("feed_file", (F.col("place") - F.col("first") + 1).alias("line_no"), "payload")
-
-
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line of JSON Lines files as one feed line; blank lines stay and are rejected as malformed."""
     lines = spark.read.text(path)

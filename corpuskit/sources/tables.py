@@ -46,6 +46,11 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "petition_feed", ["feed_file", "line_no", "payload"])
 
 
+def read_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of JSON array export files: export_file, line_no, line."""
+    return read_table(spark, folder, "petition_export_json", ["export_file", "line_no", "line"])
+
+
 def read_nouns(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "lemma_nouns", ["lemma"])
 
