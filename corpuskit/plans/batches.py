@@ -1,8 +1,9 @@
 """Table maintenance in batches: monthly frequency increments and latest-version upserts.
 
-Both write partitioned tables with dynamic partition overwrite: rewriting a
-batch replaces exactly that batch's partition, so a restarted run that
-processes a batch again leaves the same table, never a doubled one.
+The running frequency table is kept by month: each month's counts are written to
+a folder of their own, in month order, and a folder counts once its write has
+finished. So the table itself records which months it has: a later run adds only
+new ones, and a month that a stop left half-written is written again.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from corpuskit.operators.lemmas import Lexicon, lemmatise_texts
 from corpuskit.operators.records import (
@@ -23,7 +25,9 @@ from corpuskit.operators.records import (
     merge_duplicates,
     split_rejected,
 )
+from corpuskit.operators.sizing import stored
 from corpuskit.operators.terms import all_tokens
+from corpuskit.streaming.runner import BATCH_ID, read_batches, write_batch, written_batches
 
 MONTH = "batch_month"
 
@@ -65,19 +69,47 @@ def monthly_increments(
     return exploded.groupBy(MONTH, "word").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
-def save_increments(increments: DataFrame, path: str) -> None:
-    """Write monthly increments partitioned by month; a month written again replaces itself."""
-    (
-        increments.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(path)
-    )
+def month_id(month: Column) -> Column:
+    """``YYYY-MM`` as a number, which names the month's folder."""
+    return F.replace(month, F.lit("-"), F.lit("")).cast("int")
+
+
+def month_name(batch_id: Column) -> Column:
+    """``YYYY-MM`` of a month's number."""
+    return F.format_string("%04d-%02d", F.floor(batch_id / 100), batch_id % 100)
+
+
+def pending_months(records: DataFrame, applied: Sequence[int], version: str = VERSION) -> tuple[DataFrame, list[int]]:
+    """The rows of months that are not applied yet, with ``batch_id``, and those months in order.
+
+    A month can't be added behind a later one, as the state after each month
+    builds on the one before.
+    """
+    numbered = records.withColumn(BATCH_ID, month_id(utc_month(records.sparkSession, version)))
+    pending = numbered.where(~F.col(BATCH_ID).isin(list(applied))) if applied else numbered
+    months = sorted(r[0] for r in pending.select(BATCH_ID).distinct().collect())
+    if months and applied and months[0] < max(applied):
+        raise ValueError(f"month {months[0]} comes after {max(applied)} was applied")
+    return pending, months
+
+
+def add_months(records: DataFrame, lexicon: Lexicon | None, path: str, columns: Sequence[str] = TEXT_COLUMNS) -> list[int]:
+    """Add the word counts of each new month to the table under ``path``, in month order; returns those months."""
+    spark = records.sparkSession
+    pending, months = pending_months(records, written_batches(spark, path))
+    if months:
+        # All months are counted in one plan; then each is added by itself.
+        counted = monthly_increments(pending.drop(BATCH_ID), lexicon, columns)
+        staged = stored(counted.withColumn(BATCH_ID, month_id(F.col(MONTH))).drop(MONTH), "monthly-counts", BATCH_ID)
+        for month in months:
+            write_batch(staged.where(F.col(BATCH_ID) == month).drop(BATCH_ID), path, month)
+    return months
 
 
 def load_increments(spark: SparkSession, path: str) -> DataFrame:
     """The saved monthly increments: ``(batch_month, word, n)``."""
-    return spark.read.schema(f"word string, n bigint, {MONTH} string").parquet(path).select(MONTH, "word", "n")
+    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
+    return read_batches(spark, path, schema).select(month_name(F.col(BATCH_ID)).alias(MONTH), "word", "n")
 
 
 def running_table(spark: SparkSession, path: str, through_month: str) -> DataFrame:

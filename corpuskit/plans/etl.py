@@ -57,7 +57,7 @@ from corpuskit.operators.terms import (
     top_k_words,
     word_frequency,
 )
-from corpuskit.sources.artefacts import save_frequency_table, write_csv, write_parquet
+from corpuskit.sources.artefacts import load_frequency_table, save_frequency_table, write_csv, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -157,22 +157,31 @@ def run_corpus_job(
         raise ValueError("the stop-word filter needs a stop-word table")
     checkpoint_root(spark)
     cols = list(settings.columns)
-    paths = {name: os.path.join(out_dir, name) for name in (SUMMARY, FREQUENCIES, TERM_MATRIX, REJECTED)}
+    rejected_path = os.path.join(out_dir, REJECTED)
 
     merged, rejected = merged_petitions(
         records, lexicon if settings.lemmatise else None, cols, settings.measure, latest, keep_base=True
     )
-    write_parquet(rejected, paths[REJECTED])
+    write_parquet(rejected, rejected_path)
 
     ranked = rank_petitions(merged, cols, settings.measure, settings.id_col)
     totals = ranked.agg(F.count(F.lit(1)).alias("merged"), F.sum("records").alias("accepted")).first()
     log.info("records before the merge: %s; merged petitions: %s", totals["accepted"] or 0, totals["merged"])
+    result = write_outputs(ranked, word_frequency(ranked, cols), stop_words, out_dir, settings)
+    result.paths[REJECTED] = rejected_path
+    return result
 
+
+def write_outputs(
+    ranked: DataFrame, frequencies: DataFrame, stop_words: DataFrame | None, out_dir: str, settings: JobSettings
+) -> JobResult:
+    """Write output 1, the word-frequency table and the term matrix of ranked petitions; each replaces the one before."""
+    spark, cols = ranked.sparkSession, list(settings.columns)
+    paths = {name: os.path.join(out_dir, name) for name in (SUMMARY, FREQUENCIES, TERM_MATRIX)}
     write_csv(record_summary(ranked, cols, settings.measure, settings.id_col), paths[SUMMARY], settings.single_file)
 
-    freq = word_frequency(ranked, cols)
-    save_frequency_table(freq, paths[FREQUENCIES])
-    saved = spark.read.parquet(paths[FREQUENCIES])
+    save_frequency_table(frequencies, paths[FREQUENCIES])
+    saved = load_frequency_table(spark, paths[FREQUENCIES])
 
     top = top_k_words(
         saved,

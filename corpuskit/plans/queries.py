@@ -39,6 +39,7 @@ from corpuskit.operators.records import (
     unwrap_values,
 )
 from corpuskit.operators.sizing import stored, work_folder
+from corpuskit.plans import batches, refresh
 from corpuskit.plans.etl import (
     JobSettings,
     merged_petitions,
@@ -643,18 +644,22 @@ def documents_normalised(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_frequency_increments(spark: SparkSession, folder: str) -> DataFrame:
     """Per calendar month (UTC) of retrieval: that month's rows merged and counted as one batch.
 
-    The counts are saved by month, so a month that is processed again replaces
-    itself, and returned as saved.
+    The counts are added to a saved table month by month and returned as saved.
     """
-    from corpuskit.plans.batches import load_increments, monthly_increments, save_increments
-
     saved = work_folder(spark, "monthly-frequencies")
-    save_increments(monthly_increments(tables.read_records(spark, folder), _lexicon(spark, folder), COLS), saved)
-    return load_increments(spark, saved)
+    batches.add_months(tables.read_records(spark, folder), _lexicon(spark, folder), saved, COLS)
+    return batches.load_increments(spark, saved)
+
+
+def monthly_corpus_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job's outputs kept current month by month; returns the state after each month."""
+    out = work_folder(spark, "corpus-refresh")
+    refresh.refresh_corpus(
+        tables.read_records(spark, folder), out, tables.read_stop_words(spark, folder), _lexicon(spark, folder), JobSettings()
+    )
+    return refresh.month_states(spark, out)
 
 
 def upsert_latest_records(spark: SparkSession, folder: str) -> DataFrame:
     """All deliveries upserted into a latest-version table, in several batches."""
-    from corpuskit.plans.batches import upsert_in_batches
-
-    return upsert_in_batches(spark, tables.read_records(spark, folder), work_folder(spark, "latest-records"))
+    return batches.upsert_in_batches(spark, tables.read_records(spark, folder), work_folder(spark, "latest-records"))

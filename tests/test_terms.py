@@ -83,19 +83,3 @@ def test_top_words_rejects_bad_arguments_before_reading():
     for arguments in ((None, 5), (-1, 5), (20, None), (20, -1)):
         with pytest.raises(ValueError):
             top_words(None, "no such folder", *arguments)
-
-
-def test_saved_months_replace_themselves_and_add_up(spark, tmp_path):
-    from corpuskit.plans.batches import load_increments, running_table, save_increments
-
-    path = str(tmp_path / "months")
-    schema = "batch_month string, word string, n long"
-    save_increments(spark.createDataFrame([("2024-01", "tax", 2)], schema), path)
-    second = spark.createDataFrame([("2024-02", "tax", 3), ("2024-02", "road", 1)], schema)
-    for _ in range(2):  # the second month is processed again
-        save_increments(second, path)
-    assert sorted(map(tuple, load_increments(spark, path).collect())) == [
-        ("2024-01", "tax", 2), ("2024-02", "road", 1), ("2024-02", "tax", 3),
-    ]
-    assert {r.word: r.frequency for r in running_table(spark, path, "2024-02").collect()} == {"tax": 5, "road": 1}
-    assert {r.word: r.frequency for r in running_table(spark, path, "2024-01").collect()} == {"tax": 2}
