@@ -157,14 +157,15 @@ def target_counts_long(
 def listed_word_counts(df: DataFrame, listed: DataFrame, columns: Sequence[str], id_col: str) -> DataFrame:
     """Per row and listed word, the count of whole-token matches, zeros included: ``(id, entry_no, word, n)``.
 
-    ``listed`` is a table ``(word, entry_no)`` of any size. The result has a row
-    for every pair by its definition, so each is counted where the two meet and
-    nothing is shuffled by word.
+    ``listed`` is a table ``(word, entry_no)`` of any size. Each row's tokens are
+    read once, for a map of the listed words it uses; the result, which has a row
+    for every pair by its definition, is looked up in these maps.
     """
-    with_toks = df.select(id_col, all_tokens(columns).alias("_toks"))
-    return with_toks.crossJoin(listed.select("entry_no", "word")).select(
-        id_col, "entry_no", "word", F.coalesce(count_token(F.col("_toks"), F.col("word")), F.lit(0)).cast("bigint").alias("n")
-    )
+    wanted = broadcast_if_small(listed.select("word").distinct())
+    used = record_term_counts(df, columns, id_col, wanted)
+    maps = used.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("_counts"))
+    pairs = df.select(id_col).join(maps, id_col, "left").crossJoin(listed.select("entry_no", "word"))
+    return pairs.select(id_col, "entry_no", "word", F.coalesce(F.try_element_at("_counts", "word"), F.lit(0)).cast("bigint").alias("n"))
 
 
 def target_counts_wide(df: DataFrame, words: Sequence[str], columns: Sequence[str], id_col: str) -> DataFrame:
@@ -181,9 +182,11 @@ def target_counts_wide(df: DataFrame, words: Sequence[str], columns: Sequence[st
     return with_toks.select(F.col("_id").alias(id_col), *[count_token(F.col("_toks"), w).alias(w) for w in seen])
 
 
-def record_term_counts(df: DataFrame, columns: Sequence[str], id_col: str) -> DataFrame:
-    """Sparse term counts: ``(id, word, n)`` for each word a row uses, ``n >= 1``."""
+def record_term_counts(df: DataFrame, columns: Sequence[str], id_col: str, wanted: DataFrame | None = None) -> DataFrame:
+    """Sparse term counts: ``(id, word, n)`` for each word a row uses (of ``wanted`` if given), ``n >= 1``."""
     exploded = df.select(id_col, F.explode(all_tokens(columns)).alias("word"))
+    if wanted is not None:
+        exploded = exploded.join(wanted, "word", "left_semi")
     return exploded.groupBy(id_col, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -202,3 +205,24 @@ def word_document_frequency(df: DataFrame, columns: Sequence[str], measure: str
     if measure:
         aggs.append(F.sum("_m").cast("bigint").alias("signatures"))
     return exploded.groupBy("word").agg(*aggs)
+
+
+def record_keywords(
+    df: DataFrame, columns: Sequence[str], id_col: str, top: int = 5, min_letters: int = 5, stop_words: DataFrame | None = None
+) -> DataFrame:
+    """The eligible words that best tell each row apart: ``(id, keyword_rank, word, score)``.
+
+    The score is the word's count in the row times the logarithm of all rows by
+    the rows that have the word. Scores that differ by rounding alone count as
+    equal; of equal ones the later word comes first.
+    """
+    from pyspark.sql import Window
+
+    spread = eligible_words(word_document_frequency(df, columns), min_letters, stop_words)
+    rows = df.agg(F.count(F.lit(1)).alias("_rows"))
+    weights = spread.join(F.broadcast(rows)).select("word", F.log(F.col("_rows") / F.col("petitions")).alias("_weight"))
+    counts = record_term_counts(df, columns, id_col).join(broadcast_if_small(weights), "word")
+    scored = counts.select(id_col, "word", (F.col("n") * F.col("_weight")).alias("score"))
+    order = Window.partitionBy(id_col).orderBy(F.round("score", 9).desc(), F.col("word").desc())
+    ranked = scored.withColumn("keyword_rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("keyword_rank") <= top).select(id_col, "keyword_rank", "word", "score")

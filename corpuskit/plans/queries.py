@@ -20,8 +20,10 @@ Shared vocabulary of the docstrings:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuskit.functions.text import clean_text, tokens, word_count
@@ -39,7 +41,7 @@ from corpuskit.operators.records import (
     unwrap_values,
 )
 from corpuskit.operators.sizing import stored, work_folder
-from corpuskit.plans import batches, refresh
+from corpuskit.plans import batches, changes, refresh
 from corpuskit.plans.etl import (
     JobSettings,
     merged_petitions,
@@ -56,6 +58,8 @@ from corpuskit.sources.artefacts import write_parquet
 COLS = list(TEXT_COLUMNS)
 TOP_K = 20
 MIN_LETTERS = 5
+# Parts an earlier state of the petitions from what came later.
+CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _lexicon(spark: SparkSession, folder: str) -> Lexicon:
@@ -287,6 +291,26 @@ def lemma_merge_effect(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.join(counted, COLS).select(PETITION_ID, "pairs")
 
 
+# Changes over time
+
+
+def petition_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """The id and signatures of every merged petition before 2026 and now, since new deliveries change the ids."""
+    return changes.petition_crosswalk(tables.read_records(spark, folder), _cutoff(), _lexicon(spark, folder), COLS)
+
+
+def screen_new_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record first delivered since 2026 against the petitions before: a repeat, a known title or new."""
+    records, lexicon = tables.read_records(spark, folder), _lexicon(spark, folder)
+    existing = rank_merged(records.where(F.col("retrieved_at") < _cutoff()), lexicon, COLS)
+    index = changes.PetitionIndex(existing, work_folder(spark, "petition-index"))
+    return index.screened(changes.clean_proposals(changes.new_records(records, _cutoff()), lexicon))
+
+
+def _cutoff() -> Column:
+    return F.timestamp_seconds(F.lit(CUTOFF.timestamp()))
+
+
 # Word counts and top-k
 
 
@@ -422,6 +446,16 @@ def petition_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     return terms.record_term_counts(_ranked(spark, folder), COLS, PETITION_ID)
 
 
+def petition_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The five words that best tell each merged petition apart from the others."""
+    return terms.record_keywords(_ranked(spark, folder), COLS, PETITION_ID, 5, MIN_LETTERS, tables.read_stop_words(spark, folder))
+
+
+def word_share_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words petitions use more or less than in the run whose frequency table was saved."""
+    return changes.word_share_changes(tables.read_saved_frequencies(spark, folder), corpus_frequency_table(spark, folder))
+
+
 def stop_word_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of stop-word tokens in titles and texts of merged petitions."""
     merged, _ = merged_petitions(tables.read_records(spark, folder), _lexicon(spark, folder), COLS)

@@ -615,3 +615,27 @@ FROM ws ORDER BY signatures DESC, word DESC LIMIT 20"""
 MERGE_AUDIT_RECORDS_SQL = _MERGED_LEMMATISED + """
 SELECT r.petition_id, l.record_id, l.raw_label
 FROM lemc l JOIN ranked r USING (abstract, label)"""
+
+PETITION_KEYWORDS_SQL = _MERGED_LEMMATISED + """,
+counts AS (SELECT petition_id, word, count(*) AS n FROM ptok GROUP BY ALL),
+spread AS (SELECT word, count(*) AS d FROM counts GROUP BY word),
+scored AS (
+  SELECT petition_id, word, n * ln((SELECT count(*) FROM ranked) / d) AS score
+  FROM counts JOIN spread USING (word) JOIN eligible USING (word)
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY petition_id ORDER BY round(score, 9) DESC, word DESC)::INTEGER AS keyword_rank FROM scored
+)
+SELECT petition_id, keyword_rank, word, score FROM placed WHERE keyword_rank <= 5"""
+
+WORD_SHARE_CHANGES_SQL = _MERGED_LEMMATISED + """,
+both_tables AS (
+  SELECT word, coalesce(o.frequency, 0)::BIGINT AS old_frequency, coalesce(n.frequency, 0)::BIGINT AS new_frequency
+  FROM saved_frequencies o FULL JOIN freq n USING (word)
+),
+shares AS (
+  SELECT *, old_frequency / (SELECT sum(frequency) FROM saved_frequencies) AS old_share,
+    new_frequency / (SELECT sum(frequency) FROM freq) AS new_share
+  FROM both_tables
+)
+SELECT *, CASE WHEN old_share > 0 THEN new_share / old_share END AS ratio FROM shares"""
