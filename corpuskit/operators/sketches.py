@@ -7,9 +7,7 @@ shuffle they cause stays bounded however large the corpus grows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,32 +71,11 @@ def sketch_estimates(queries: DataFrame, sketch: DataFrame, word: str = "word",
     )
 
 
-def _misra_gries(counters: int):
-    def reduce(batch_counts: pd.Series, summary: pd.Series) -> pd.Series:
-        merged = summary.add(batch_counts, fill_value=0)
-        if len(merged) > counters:
-            cut = merged.nlargest(counters + 1).iloc[-1]
-            merged = merged[merged > cut] - cut
-        return merged
+def frequent_items(words: DataFrame, top: int, tracked: int = 65_536, word: str = "word") -> DataFrame:
+    """The ``top`` most frequent words by a frequent-items sketch: ``(word, estimate)``.
 
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = reduce(batch["word"].value_counts(), summary)
-        yield pd.DataFrame({"word": summary.index.astype(str), "count": summary.values.astype("int64")})
-
-    return per_partition
-
-
-def frequent_items(words: DataFrame, counters: int = 4096, word: str = "word") -> DataFrame:
-    """Mergeable Misra-Gries summary of a word column: ``(word, estimate)``.
-
-    Each task keeps at most ``counters`` counters: counts of a batch are added,
-    and when more than ``counters`` remain, the (counters+1)-th largest value
-    is subtracted from all and non-positive counters are dropped. Summaries of
-    all tasks are then added per word. Every estimate lies between the true
-    count minus ``N / (counters + 1)`` and the true count, and every word with
-    a true count above ``N / (counters + 1)`` is kept.
+    The sketch tracks at most ``tracked`` words for each task; an estimate is off
+    by at most 3.5 / ``tracked`` of all occurrences.
     """
-    summaries = words.select(F.col(word).alias("word")).mapInPandas(_misra_gries(counters), "word string, count bigint")
-    return summaries.groupBy("word").agg(F.sum("count").cast("bigint").alias("estimate"))
+    found = words.agg(F.expr(f"approx_top_k({word}, {int(top)}, {int(tracked)})").alias("found"))
+    return found.select(F.explode("found").alias("f")).select(F.col("f.item").alias("word"), F.col("f.count").cast("bigint").alias("estimate"))

@@ -27,7 +27,7 @@ from corpuskit.operators.records import (
 )
 from corpuskit.operators.sizing import stored
 from corpuskit.operators.terms import all_tokens
-from corpuskit.streaming.runner import BATCH_ID, read_batches, write_batch, written_batches
+from corpuskit.streaming.runner import BATCH_ID, path_exists, read_batches, write_batch, written_batches
 
 MONTH = "batch_month"
 
@@ -121,72 +121,46 @@ def running_table(spark: SparkSession, path: str, through_month: str) -> DataFra
 # Latest-version table
 
 
-LATEST_COLUMNS = [RECORD_KEY, "label", "abstract", MEASURE, VERSION, "versions"]
+LATEST_SCHEMA = (
+    f"{RECORD_KEY} bigint, label string, abstract string, {MEASURE} bigint, {VERSION} timestamp, seen array<timestamp>, bucket int"
+)
+BUCKETS = 16
 
 
-def upsert_latest(current: DataFrame | None, seen: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply a batch of wrapped deliveries to a latest-version table.
+def upsert_latest(batch: DataFrame, path: str, buckets: int = BUCKETS) -> None:
+    """Apply a batch of wrapped deliveries to the latest-version table under ``path``.
 
-    ``current`` is the table ``(record_id, label, abstract, numberOfSignatures,
-    retrieved_at, versions)`` with unwrapped texts; ``seen`` holds the distinct
-    ``(record_id, retrieved_at)`` versions seen so far. Returns both updated.
-    An older or repeated version changes nothing; ``versions`` counts distinct
-    retrieval times. Any split of the deliveries into batches, in any order,
-    gives the same table.
+    The table is kept in ``buckets`` partitions by record, the same number for
+    all batches, and only those that the batch touches are written again. An
+    older or repeated version changes nothing. So any split into batches, in any
+    order, gives the same table, and a batch that a stop interrupted can be
+    applied again whatever it had written.
     """
+    spark = batch.sparkSession
     flat = batch.select(
-        RECORD_KEY, F.col("label._value").alias("label"), F.col("abstract._value").alias("abstract"), MEASURE, VERSION
+        RECORD_KEY, F.col("label._value").alias("label"), F.col("abstract._value").alias("abstract"), MEASURE, VERSION,
+        F.array(VERSION).alias("seen"), F.pmod(F.xxhash64(RECORD_KEY), F.lit(buckets)).cast("int").alias("bucket"),
     )
-    batch_seen = flat.select(RECORD_KEY, VERSION)
-    all_seen = batch_seen if seen is None else seen.select(RECORD_KEY, VERSION).unionByName(batch_seen)
-    all_seen = all_seen.distinct()
-    candidates = flat if current is None else current.select(RECORD_KEY, "label", "abstract", MEASURE, VERSION).unionByName(flat)
-    latest = latest_versions(candidates, RECORD_KEY, VERSION)
-    versions = all_seen.groupBy(RECORD_KEY).agg(F.count(F.lit(1)).cast("bigint").alias("versions"))
-    table = latest.join(versions, RECORD_KEY).select(*LATEST_COLUMNS)
-    return table, all_seen
-
-
-def upsert_into_folder(spark: SparkSession, folder: str, batch: DataFrame, snapshot: int) -> DataFrame:
-    """Upsert ``batch`` into the table kept under ``folder`` as snapshot number ``snapshot``.
-
-    The table is copy-on-write: snapshot ``n`` is written from the newest
-    snapshot below ``n`` plus the batch, with dynamic partition overwrite, so
-    replaying a snapshot (after a restart) rewrites it identically.
-    """
-    table_path, seen_path = f"{folder}/latest", f"{folder}/seen"
-    current = seen = None
-    previous = _newest_snapshot_below(spark, table_path, snapshot)
-    if previous is not None:
-        current = spark.read.parquet(table_path).where(F.col("snapshot") == previous).drop("snapshot")
-        seen = spark.read.parquet(seen_path).where(F.col("snapshot") == previous).drop("snapshot")
-    table, all_seen = upsert_latest(current, seen, batch)
-    for df, path in ((all_seen, seen_path), (table, table_path)):
-        (
-            df.withColumn("snapshot", F.lit(snapshot)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(path)
-        )
-    return spark.read.parquet(table_path).where(F.col("snapshot") == snapshot).drop("snapshot")
-
-
-def _newest_snapshot_below(spark: SparkSession, table_path: str, snapshot: int) -> int | None:
-    try:
-        snaps = spark.read.parquet(table_path).select("snapshot").where(F.col("snapshot") < snapshot)
-    except Exception as exc:  # the folder does not exist before the first snapshot
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    row = snaps.agg(F.max("snapshot").alias("m")).first()
-    return None if row is None else row["m"]
-
-
-def read_latest_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest snapshot of a latest-version table."""
-    table = spark.read.parquet(f"{folder}/latest")
-    newest = table.agg(F.max("snapshot").alias("m")).first()["m"]
-    return table.where(F.col("snapshot") == newest).drop("snapshot")
-
-
-def upsert_in_batches(spark: SparkSession, records: DataFrame, folder: str) -> DataFrame:
-    """Apply all deliveries as one batch to a new table under ``folder``; returns the table."""
-    return upsert_into_folder(spark, folder, records, 1)
+    flat = _merged_versions(flat)
+    if path_exists(spark, path):
+        flat = stored(flat, "upsert-batch", "bucket")
+        touched = [r["bucket"] for r in flat.select("bucket").distinct().collect()]  # at most one for each bucket
+        kept = spark.read.schema(LATEST_SCHEMA).parquet(path).where(F.col("bucket").isin(touched))
+        flat = _merged_versions(kept.unionByName(flat))
+    in_buckets = flat.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    in_buckets.partitionBy("bucket").parquet(path)
+
+
+def _merged_versions(rows: DataFrame) -> DataFrame:
+    """One row for each record: its latest version, with all retrieval times seen."""
+    values = ["label", "abstract", MEASURE, VERSION]
+    merged = rows.groupBy(RECORD_KEY, "bucket").agg(
+        F.max_by(F.struct(*values), VERSION).alias("latest"), F.array_distinct(F.flatten(F.collect_set("seen"))).alias("seen")
+    )
+    return merged.select(RECORD_KEY, "latest.*", "seen", "bucket")
+
+
+def read_latest_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest version of each record, with ``versions``, the number of distinct retrieval times."""
+    table = spark.read.schema(LATEST_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], LATEST_SCHEMA)
+    return table.select(RECORD_KEY, "label", "abstract", MEASURE, VERSION, F.size("seen").cast("bigint").alias("versions"))

@@ -58,6 +58,7 @@ from corpuskit.sources.artefacts import write_parquet
 COLS = list(TEXT_COLUMNS)
 TOP_K = 20
 MIN_LETTERS = 5
+UPSERT_BATCHES = 3
 # Parts an earlier state of the petitions from what came later.
 CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -485,22 +486,14 @@ def lemma_change_counts(spark: SparkSession, folder: str) -> DataFrame:
 # Approximate answers
 
 
-def approx_top_words(spark: SparkSession, folder: str, counters: int = 4096) -> DataFrame:
-    """The 20 top eligible words from mergeable frequent-item summaries.
-
-    Estimates are within ``N / (counters + 1)`` below the true counts, N being
-    the total token count, and the shuffle carries at most ``counters`` words
-    per task.
-    """
+def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 top eligible words from mergeable sketches of fixed size, each within 0.01% of all tokens."""
     merged, _ = merged_petitions(tables.read_records(spark, folder), _lexicon(spark, folder), COLS)
     toks = merged.select(F.explode(terms.all_tokens(COLS)).alias("word"))
-    eligible = terms.eligible_words(toks.withColumn("frequency", F.lit(1)), MIN_LETTERS, tables.read_stop_words(spark, folder))
-    summary = sketches.frequent_items(eligible.select("word"), counters)
-    top = summary.orderBy(F.col("estimate").desc(), F.col("word").desc()).limit(TOP_K)
-    return top.select(
-        F.row_number().over(Window.orderBy(F.col("estimate").desc(), F.col("word").desc())).cast("int").alias("word_rank"),
-        "word", "estimate",
-    )
+    eligible = terms.eligible_words(toks, MIN_LETTERS, tables.read_stop_words(spark, folder))
+    # At most TOP_K rows reach this window.
+    place = F.row_number().over(Window.orderBy(F.col("estimate").desc(), F.col("word").desc()))
+    return sketches.frequent_items(eligible, TOP_K).select(place.cast("int").alias("word_rank"), "word", "estimate")
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
@@ -695,5 +688,8 @@ def monthly_corpus_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_latest_records(spark: SparkSession, folder: str) -> DataFrame:
-    """All deliveries upserted into a latest-version table, in several batches."""
-    return batches.upsert_in_batches(spark, tables.read_records(spark, folder), work_folder(spark, "latest-records"))
+    """All deliveries upserted into a latest-version table, in several batches that mix older and newer versions."""
+    records, table = tables.read_records(spark, folder), work_folder(spark, "latest-records")
+    for batch in range(UPSERT_BATCHES):
+        batches.upsert_latest(records.where(F.pmod(F.xxhash64("retrieved_at"), F.lit(UPSERT_BATCHES)) == batch), table)
+    return batches.read_latest_table(spark, table)

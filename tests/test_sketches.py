@@ -79,8 +79,8 @@ def test_sketches_on_a_skewed_stream(spark):
     # One word holds a third of all occurrences, many others are rare.
     words = ["hot"] * 3000 + [f"w{i % 2000}" for i in range(6000)]
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(8)
-    summary = {r["word"]: r["estimate"] for r in frequent_items(df, counters=64).collect()}
-    assert 3000 - len(words) / 65 <= summary["hot"] <= 3000
+    summary = {r["word"]: r["estimate"] for r in frequent_items(df, top=1, tracked=256).collect()}
+    assert abs(summary["hot"] - 3000) <= 3.5 / 256 * len(words)
     sketch = count_min_sketch(df, depth=5, width=1024)
     probes = spark.createDataFrame([("hot",), ("w1",), ("absent",)], "word string")
     est = {r["word"]: r["estimate"] for r in sketch_estimates(probes, sketch, depth=5, width=1024).collect()}
