@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpuskit.functions.text import clean_text, tokens, word_count
-from corpuskit.operators import families, profiles, sketches, terms
+from corpuskit.operators import families, profiles, sketches, terms, topics
 from corpuskit.operators.lemmas import Lexicon, apply_lemmas, changed_words, lemmatise_words, vocabulary
 from corpuskit.operators.records import (
     MEASURE,
@@ -452,6 +452,11 @@ def petition_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return terms.record_keywords(_ranked(spark, folder), COLS, PETITION_ID, 5, MIN_LETTERS, tables.read_stop_words(spark, folder))
 
 
+def petition_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """The subject of every merged petition, with the words that describe it."""
+    return topics.topics(_ranked(spark, folder), COLS, PETITION_ID, tables.read_stop_words(spark, folder))
+
+
 def word_share_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Which words petitions use more or less than in the run whose frequency table was saved."""
     return changes.word_share_changes(tables.read_saved_frequencies(spark, folder), corpus_frequency_table(spark, folder))
