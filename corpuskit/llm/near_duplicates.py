@@ -4,7 +4,8 @@ A text is its sequence of words (letters and digits, lower case). Each hash
 function picks the few runs of five words with the smallest hashes, where a run
 that occurs again counts as a new one, and keeps them in text order. Texts agree
 on such a pick the likelier, the closer they are in edit distance, which also
-counts the order of words. Texts that agree on a pick are compared with the
+counts the order of words. Picks of a single run add the texts whose edits are
+scattered: of pairs with every fifth word changed, nine in ten meet. Texts that agree on a pick are compared with the
 pick's first text by an alignment that looks only at a band around the diagonal
 as wide as the allowed distance. Those compared with the same first text then
 get new picks from the runs that it lacks and are compared again, until no two
@@ -20,6 +21,7 @@ is in no group and is kept; rows that repeat an id are one document.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +32,13 @@ from pyspark.sql import functions as F
 from corpuskit.llm.text import look_up, stored, text_or_empty
 
 RUN_WORDS = 5
-PICKS = 16
+PICKS = 8
 PICK_SIZE = 2
+# Picks of one run find texts whose edits are scattered, which leave few runs whole.
+SINGLE_PICKS = 10
+# Picks from what is left of a text after comparisons, and of one that is like a text it was compared with.
+FURTHER_PICKS = 16
+LINKED_PICKS = 4
 MIN_SIMILARITY = 0.8
 # Members of a pick, or of a text compared with many others, are dealt out in this many parts.
 PARTS = 64
@@ -76,23 +83,26 @@ def order_minhash(runs: np.ndarray, picks: int = PICKS, size: int = PICK_SIZE) -
     """The picks from a text's runs as one 64-bit number each; none without runs."""
     if not len(runs):
         return np.zeros(0, "int64")
+    found = []
+    # All hash functions at once, but for a very long text.
+    step = max(1, 1_000_000 // len(runs))
     with np.errstate(over="ignore"):
-        found = np.empty(picks, "uint64")
-        for i in range(picks):
-            hashes = (runs ^ (_MIX[1] * np.uint64(i + 1))) * _MIX[2]
-            hashes ^= hashes >> np.uint64(31)
+        for start in range(0, picks, step):
+            number = np.arange(start, min(picks, start + step), dtype="uint64")
             if len(runs) > size:
-                smallest = []
-                for _ in range(size):
-                    smallest.append(int(hashes.argmin()))
-                    hashes[smallest[-1]] = np.uint64(2**64 - 1)
+                hashes = (runs ^ (_MIX[1] * (number[:, None] + np.uint64(1)))) * _MIX[2]
+                hashes ^= hashes >> np.uint64(31)
+                smallest = np.empty((size, len(number)), int)
+                for nth in smallest:
+                    nth[:] = hashes.argmin(axis=1)
+                    hashes[np.arange(len(number)), nth] = np.uint64(2**64 - 1)
+                smallest.sort(axis=0)
             else:
-                smallest = range(len(runs))
-            value = np.full(1, i, "uint64")
-            for at in sorted(smallest):
-                value = _mixed(value ^ runs[at : at + 1])
-            found[i] = value[0]
-    return found.view("int64")
+                smallest = np.arange(len(runs))[:, None].repeat(len(number), axis=1)
+            for nth in smallest:
+                number = _mixed(number ^ runs[nth])
+            found.append(number)
+    return np.concatenate(found).view("int64")
 
 
 def banded_distance(a: list, b: list, most: int) -> int | None:
@@ -153,6 +163,9 @@ def banded_distance(a: list, b: list, most: int) -> int | None:
 def alike(a: list, b: list, min_similarity: float = MIN_SIMILARITY) -> bool:
     """Whether the edit distance in words is at most the allowed share of the longer text."""
     most = int((1 - min_similarity) * max(len(a), len(b)) + 1e-9)
+    # Each word that only the longer text has costs a step.
+    if abs(len(a) - len(b)) > most or max(len(a), len(b)) - (Counter(a) & Counter(b)).total() > most:
+        return False
     band = min(most, 16)
     while True:  # near copies end in a narrow band
         if banded_distance(a, b, band) is not None:
@@ -174,17 +187,22 @@ def _word_hashes(split: list[list[str]]) -> list[np.ndarray]:
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        picks = [order_minhash(word_runs(h)) for h in _word_hashes([words(t) for t in batch.column(1).to_pylist()])]
+        runs = map(word_runs, _word_hashes([words(t) for t in batch.column(1).to_pylist()]))
+        picks = [np.concatenate([order_minhash(r), order_minhash(r, SINGLE_PICKS, 1)]) for r in runs]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(2), pa.array(picks, pa.list_(pa.int64()))], ["id", "digest", "picks"]
         )
 
 
-def _further_picks(runs: np.ndarray, left: bytes | None, first_runs: np.ndarray, linked: bool, path: int) -> tuple[bytes, np.ndarray]:
+def _further_picks(
+    runs: np.ndarray, left: bytes | None, first_runs: np.ndarray, linked: bool, path: int, comparisons: int
+) -> tuple[bytes, np.ndarray]:
     """The runs left after a comparison, as bits, and picks from them that only texts with the same path share.
 
     A text that the first one holds nearly whole, but is unlike as it is much
     longer, keeps its runs: it can still be like others that the first one holds.
+    A text's comparisons of a round share its picks, so it has no more of them
+    than before; one that has found its group needs fewer.
     """
     before = np.ones(len(runs), bool) if left is None else np.unpackbits(np.frombuffer(left, "uint8"), count=len(runs)).astype(bool)
     after = before & ~np.isin(runs, first_runs)
@@ -192,7 +210,7 @@ def _further_picks(runs: np.ndarray, left: bytes | None, first_runs: np.ndarray,
         after = before
     with np.errstate(over="ignore"):
         own = _mixed(runs[after] ^ np.array([path], "int64").view("uint64"))
-    return np.packbits(after).tobytes(), order_minhash(own, size=1)
+    return np.packbits(after).tobytes(), order_minhash(own, max(1, (LINKED_PICKS if linked else FURTHER_PICKS) // comparisons), 1)
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,13 +218,15 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     head, head_runs, group = [], None, None
     for batch in batches:
         rows = []
-        for first, part, is_member, member, path, left, text in zip(*(c.to_pylist() for c in batch.columns)):
-            own = words(text)
+        *columns, texts = (c.to_pylist() for c in batch.columns)
+        split = [words(t) for t in texts]
+        for first, part, is_member, member, path, left, comparisons, own, hashes in zip(*columns, split, _word_hashes(split)):
+            runs = word_runs(hashes)
             if not is_member:
-                head, head_runs, group = own, word_runs(_word_hashes([own])[0]), (first, part)
+                head, head_runs, group = own, runs, (first, part)
             elif group == (first, part):
                 linked = alike(head, own)
-                rows.append((first, member, linked, path, *_further_picks(word_runs(_word_hashes([own])[0]), left, head_runs, linked, path)))
+                rows.append((first, member, linked, path, *_further_picks(runs, left, head_runs, linked, path, comparisons)))
         columns = list(zip(*rows)) or [()] * 6
         types = pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["a", "b", "linked", "path", "left", "picks"])
@@ -222,7 +242,9 @@ def confirmed_links(texts: DataFrame, members: DataFrame) -> DataFrame:
         in_pick = Window.partitionBy("pick")
         firsts = members.groupBy("pick", "part").agg(F.min("id").alias("first"), F.max("id").alias("last"))
         firsts = firsts.select("pick", "part", F.min("first").over(in_pick).alias("first"), F.max("last").over(in_pick).alias("last"))
-        pairs = members.join(firsts.where("first < last").drop("last"), ["pick", "part"]).where("id > first")
+        # These tables grow with the collection, so joins never send one whole to all executors.
+        shared = firsts.where("first < last").drop("last").hint("merge")
+        pairs = members.join(shared, ["pick", "part"]).where("id > first")
         # The path names the first texts that a text was compared with.
         pairs = pairs.groupBy("first", "part", "id", F.xxhash64("path", "first").alias("path")).agg(F.min("left").alias("left"))
         pairs = stored(pairs, "near-duplicate-pairs")
@@ -233,12 +255,16 @@ def confirmed_links(texts: DataFrame, members: DataFrame) -> DataFrame:
         wanted = pairs.select("first", "part", F.lit(True).alias("is_member"), "id", "path", "left").union(
             pairs.select("first", "part").distinct().select("first", "part", F.lit(False), "first", F.lit(None), F.lit(None))
         )
-        wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("first", "part", "is_member", "path", "left")).alias("to"))
+        wanted = wanted.groupBy("id").agg(
+            F.collect_list(F.struct("first", "part", "is_member", "path", "left")).alias("to"),
+            F.count_if("is_member").cast("int").alias("comparisons"),
+        )
         # Later comparisons are among these texts only.
-        sent = stored(texts.join(wanted, "id").select("id", "text", "to"), "near-duplicate-candidates")
+        sent = texts.join(wanted.hint("merge"), "id").select("id", "text", "to", "comparisons")
+        sent = stored(sent, "near-duplicate-candidates")
         texts = sent.select("id", "text")
-        sent = sent.select(F.explode("to").alias("to"), "id", "text")
-        sent = sent.select("to.first", "to.part", "to.is_member", "id", "to.path", "to.left", "text")
+        sent = sent.select(F.explode("to").alias("to"), "id", "comparisons", "text")
+        sent = sent.select("to.first", "to.part", "to.is_member", "id", "to.path", "to.left", "comparisons", "text")
         sent = sent.repartition("first", "part").sortWithinPartitions("first", "part", "is_member")
         compared = sent.mapInArrow(_compared, "a bigint, b bigint, linked boolean, path bigint, left binary, picks array<bigint>")
         compared = stored(compared, "near-duplicate-compared")

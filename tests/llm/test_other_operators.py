@@ -86,6 +86,21 @@ def test_near_duplicate_groups(make_docs, odd_rows):
     assert near_duplicates.duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_recall_of_scattered_edits(make_docs):
+    # Pairs at the limit of likeness, and nothing else in common.
+    rows, alike = [], 0
+    for pair in range(400):
+        text = prose(5000 + pair, 200).split()
+        edited, dice = list(text), random.Random(pair)
+        for at in dice.sample(range(200), (20, 30, 38, 40)[pair % 4]):
+            edited[at] = f"new{pair}x{at}"
+        alike += near_duplicates.alike(text, edited)
+        rows += [(2 * pair, " ".join(text), "a"), (2 * pair + 1, " ".join(edited), "a")]
+    got = {r.id: r.group_id for r in near_duplicates.duplicate_groups(make_docs(rows)).collect()}
+    found = sum(got[2 * pair] == got[2 * pair + 1] for pair in range(400))
+    assert alike == 400 and found >= 0.9 * alike
+
+
 def test_near_copies_around_a_frequent_passage(make_docs):
     # Made-up words: most of each text is a passage that all share, and only pairs share the rest.
     passage, rows = [f"common{j}" for j in range(77)], []
