@@ -16,7 +16,9 @@ alone; rows that repeat an id are packed one by one.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
+import string
 import unicodedata
 from collections.abc import Iterator
 
@@ -29,8 +31,13 @@ from corpuskit.llm.text import stored
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-# Distinct words whose ids a worker process keeps at hand.
-KEPT_WORDS = 800_000
+# Repeated words and newly met words whose ids a worker process keeps at hand.
+KEPT_WORDS = 500_000
+NEW_WORDS = 300_000
+# Marks that part from the letters before them.
+MARKS = string.punctuation.replace("'", "")
+# Texts whose words are split at a time.
+SPLIT_TEXTS = 500
 # Pieces of one length are ranked in this many parts.
 RANK_PARTS = 1024
 # About as many bytes of ids leave a task at a time.
@@ -54,38 +61,61 @@ class WordIds:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {"": b""}
+        # Most words of a large collection are rare: only those met again are kept for long.
+        self.known: dict[str, bytes] = {}
+        self.new: dict[str, bytes] = {}
+        self.marks = {"": b""}
 
     def of_texts(self, texts: list[str]) -> Iterator[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > KEPT_WORDS:
-            self.known = {"": b""}
-        self.learn(set().union(*split).difference(self.known))
-        return (b"".join(map(self.known.__getitem__, words)) for words in split)
-
-    def learn(self, words: set[str]) -> None:
-        """Encode new words. Letters with a stop or comma are put together from their lower-case parts."""
-        parts, odd = {}, []
+        for start in range(0, len(texts), SPLIT_TEXTS):
+            split = [text.replace("\n", " ").split(" ") for text in texts[start : start + SPLIT_TEXTS]]
+            if len(self.known) > KEPT_WORDS:
+                self.known = dict(itertools.islice(self.known.items(), KEPT_WORDS // 2, None))
+            missing = set().union(*split).difference(self.known)
+            again = missing.intersection(self.new)
+            self.known.update((word, self.new.pop(word)) for word in again)
+            if len(self.new) > NEW_WORDS:
+                self.new = {}
+            learned = self.encoded(missing - again)
+            self.known.update(learned)
+            yield from [b"".join(map(self.known.__getitem__, words)) for words in split]
+            for word in learned:
+                del self.known[word]
+            self.new.update(learned)
+
+    def encoded(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words. Letters with marks behind them are put together from both parts."""
+        plain, letters, marks, odd, found = [], [], [], [], {}
         for word in words:
-            mark = word[-1] if word[-1] in ".," else ""
-            letters = word[:-1] if mark else word
-            if letters.isalpha() and "\u03a3" not in letters:  # a final capital sigma has two lower-case forms
-                parts[word] = unicodedata.normalize("NFC", letters).lower(), mark
+            stem = word.rstrip(MARKS)
+            low = stem.lower() if stem.isascii() else unicodedata.normalize("NFC", stem).lower()
+            if low.isalpha() and "\u03a3" not in stem:  # a final capital sigma has two lower-case forms
+                plain.append(word)
+                letters.append(low)
+                mark = word[len(stem) :]
+                marks.append(self.marks[mark] if mark in self.marks else self.of_mark(mark))
             else:
                 odd.append(word)
-        plain = list({p for pair in parts.values() for p in pair if p not in self.known})
-        for group in (plain[i : i + 1000] for i in range(0, len(plain), 1000)):
+        for start in range(0, len(plain), 1000):
+            group = slice(start, start + 1000)
             # One call for many words: the ids that end a word tell where the next begins.
-            ids = np.array(self.for_letters.encode_batch_fast([" ".join(group)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(group):
-                data, at = ids.tobytes(), [0, *(4 * ends).tolist()]
-                self.known.update((w, data[i:j]) for w, i, j in zip(group, at, at[1:]))
+            ids = np.array(self.for_letters.encode_batch_fast([" ".join(letters[group])], add_special_tokens=False)[0].ids, "<u4")
+            at = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
+            if len(at) == len(plain[group]) + 1:
+                data = ids.tobytes()
+                found.update(zip(plain[group], [data[i:j] + mark for i, j, mark in zip(at, at[1:], marks[group])]))
             else:
-                odd += group
+                odd += plain[group]
         encoded = self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(odd, encoded))
-        self.known.update((w, self.known[letters] + self.known[mark]) for w, (letters, mark) in parts.items())
+        found.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(odd, encoded))
+        return found
+
+    def of_mark(self, mark: str) -> bytes:
+        """Ids of a run of marks, which the tokenizer takes as one word."""
+        if len(self.marks) > NEW_WORDS:
+            self.marks = {"": b""}
+        ids = self.tokenizer.encode(mark, add_special_tokens=False).ids
+        return self.marks.setdefault(mark, np.array(ids, "<u4").tobytes())
 
 
 @functools.cache
