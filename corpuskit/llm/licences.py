@@ -3,10 +3,14 @@
 A multinomial logistic regression over words and word pairs, held sparse by an
 L1 penalty, learns the licence families from their usual notices and an unknown
 class from paragraphs of the collection. Its few non-zero weights are then
-applied by joins. Paragraphs without any word that speaks for a licence are
-unknown by the model itself and are not looked at further. A family is reported
-where its probability reaches a limit set on paragraphs the model has not seen,
-and where the paragraph holds most of the words of one of the family's notices.
+summed within each row, so texts are neither shuffled nor joined. Paragraphs
+without any of the words that a licence needs to outweigh the unknown class are
+not looked at further. Versions and variants of a licence share most of their
+notice, so a family also needs the words that tell it from its relatives, and
+none of theirs. It is reported where its probability among the families left
+reaches a limit set on paragraphs the model has not seen, and where the paragraph
+holds most of the words of one of its notices. Licences outside ``NOTICES`` are
+not reported.
 
 A paragraph is the text between blank lines, without comment marks and with its
 wrapped lines joined. As a short notice may be one line of a long paragraph, each
@@ -29,16 +33,25 @@ from corpuskit.llm.text import let, stored, text_or_empty
 UNKNOWN = "unknown"
 # Usual notices of each family.
 NOTICES = {
+    "agpl-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+        "Released under the AGPL version 3 or later.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ),
     "apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
         "This project is released under the Apache License 2.0.",
         "SPDX-License-Identifier: Apache-2.0",
     ),
+    "bsd-2-clause": (
+        "Released under the BSD 2-Clause License.",
+        "SPDX-License-Identifier: BSD-2-Clause",
+    ),
     "bsd-3-clause": (
         "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
-        "Use of this source code is governed by a BSD-style license.",
         "SPDX-License-Identifier: BSD-3-Clause",
     ),
     "cc-by-4.0": (
@@ -51,18 +64,67 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "SPDX-License-Identifier: CC-BY-NC-4.0",
     ),
+    "cc-by-nc-sa-4.0": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0",
+    ),
+    "cc-by-sa-4.0": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
+    ),
+    "gpl-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
+        "Released under the GPL version 2 or later.",
+        "SPDX-License-Identifier: GPL-2.0-or-later",
+    ),
     "gpl-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
         "Released under the GPL version 3 or later.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ),
+    "isc": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        "SPDX-License-Identifier: ISC",
+    ),
+    "lgpl": (
+        "This work is licensed under the GNU Lesser General Public License.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+        "Released under the LGPL.",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ),
     "mit": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
         "SPDX-License-Identifier: MIT",
     ),
+    "mpl-2.0": (
+        "Released under the Mozilla Public License 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
+    ),
+}
+# Patterns of lower-case text that a family needs, and that rule it out.
+GPL_2, GPL_3 = r"version 2|gpl ?-?v?2", r"version 3|gpl ?-?v?3"
+OTHER_GPL = r"lesser|library general|affero|\b[al]gpl"
+SHARE_ALIKE, NON_COMMERCIAL, NO_CHANGES = r"share ?-?alike|\bsa\b", r"non ?-?commercial|\bnc\b", r"no ?-?deriv|\bnd\b"
+TELLING = {
+    "agpl-3.0": (r"affero|\bagpl", None),
+    "bsd-2-clause": (r"2-clause|two-clause|simplified", r"3-clause|4-clause"),
+    "bsd-3-clause": (r"bsd|redistribution", r"2-clause|two-clause|simplified|4-clause"),
+    "cc-by-4.0": (r"4\.0", f"{SHARE_ALIKE}|{NON_COMMERCIAL}|{NO_CHANGES}"),
+    "cc-by-nc-4.0": (f"(?:{NON_COMMERCIAL}).*4\\.0", f"{SHARE_ALIKE}|{NO_CHANGES}"),
+    "cc-by-nc-sa-4.0": (f"(?:{NON_COMMERCIAL}).*(?:{SHARE_ALIKE}).*4\\.0", NO_CHANGES),
+    "cc-by-sa-4.0": (f"(?:{SHARE_ALIKE}).*4\\.0", f"{NON_COMMERCIAL}|{NO_CHANGES}"),
+    "gpl-2.0": (GPL_2, f"{OTHER_GPL}|{GPL_3}"),
+    "gpl-3.0": (GPL_3, f"{OTHER_GPL}|{GPL_2}"),
+    "lgpl": (r"lesser|library general|\blgpl", None),
+    "mpl-2.0": (r"mozilla|\bmpl", None),
 }
 FAMILIES = (UNKNOWN, *NOTICES)
 # Paragraphs of the collection that stand for text without a licence: half to learn from, half to set the limit.
@@ -119,7 +181,9 @@ def fitted(docs: DataFrame, text_col: str = "text") -> LicenceModel:
     spark = docs.sparkSession
     lines = paragraphs(docs, text_col).where(~F.lower("paragraph").rlike("licen[sc]|spdx|copyright|permission"))
     # By hash, so that reruns learn from the same paragraphs; at most MAX_BACKGROUND of them.
-    background = lines.select("paragraph").distinct().orderBy(F.xxhash64("paragraph")).limit(MAX_BACKGROUND)
+    hashes = lines.select(F.xxhash64("paragraph").alias("hash")).distinct().orderBy("hash").limit(MAX_BACKGROUND)
+    last = hashes.agg(F.max("hash")).first()[0]
+    background = lines.where(F.xxhash64("paragraph") <= F.lit(last)).distinct()
     background = stored(background.withColumn("half", F.pmod(F.hash("paragraph"), F.lit(2))), "licence-background")
     notices = F.explode(F.array(*[F.struct(F.lit(i).alias("label"), F.lit(n).alias("paragraph")) for i, f in enumerate(FAMILIES) for n in NOTICES.get(f, ())]))
     known = spark.range(1).select(notices.alias("n")).select(F.col("n.label").cast("double").alias("label"), "n.paragraph")
@@ -141,33 +205,61 @@ def fitted(docs: DataFrame, text_col: str = "text") -> LicenceModel:
             weights[vocabulary.vocabulary[at]][family] = float(row[at])
     learned = LicenceModel(dict(weights), dict(zip(FAMILIES, map(float, model.interceptVector))), 0.5)
     # The limit lets at most one in a thousand background paragraphs pass.
-    unseen = background.where("half = 1").select(F.monotonically_increasing_id().alias("row"), "paragraph")
-    passed = probabilities(unseen, learned).agg(F.percentile("probability", 0.999)).first()[0]
+    unseen = background.where("half = 1").select(likeliest(F.col("paragraph"), learned)["probability"].alias("probability"))
+    passed = unseen.agg(F.percentile(F.coalesce("probability", F.lit(0.0)), 0.999)).first()[0]
     return LicenceModel(learned.weights, learned.intercepts, max(0.5, min(0.95, passed or 0.0)))
 
 
-def probabilities(rows: DataFrame, model: LicenceModel) -> DataFrame:
-    """``(row, family, probability)``: the likeliest licence family of each paragraph with a known n-gram."""
-    spark = rows.sparkSession
+def likeliest(paragraph: Column, model: LicenceModel) -> Column:
+    """``(family, probability)``: the likeliest of the licence families that a paragraph's telling words leave, or NULL."""
+    if not model.weights:
+        return F.lit(None).cast("struct<family: string, probability: double>")
+    grams = sorted(model.weights)
     # A few hundred weights, written into the plan.
-    table = [
-        F.struct(F.lit(gram).alias("gram"), *[F.lit(w.get(f, 0.0)).alias(f"w{i}") for i, f in enumerate(FAMILIES)])
-        for gram, w in sorted(model.weights.items())
-    ]
-    weights = spark.range(1).select(F.explode(F.array(*table)).alias("w")).select("w.*")
-    grams = rows.select("row", F.explode(ngrams(F.col("paragraph"))).alias("gram")).join(F.broadcast(weights), "gram")
-    sums = grams.groupBy("row").agg(*[(F.sum(f"w{i}") + model.intercepts[f]).alias(f"s{i}") for i, f in enumerate(FAMILIES)])
-    total = sum((F.exp(f"s{i}") for i in range(1, len(FAMILIES))), F.exp("s0"))
-    best = F.greatest(*[F.struct(F.col(f"s{i}").alias("s"), F.lit(f).alias("family")) for i, f in enumerate(FAMILIES) if i])
-    return sums.select("row", best["family"].alias("family"), (F.exp(best["s"]) / total).alias("probability"))
+    rows = [F.array(*[F.lit(model.weights[g].get(f, 0.0)) for f in FAMILIES]) for g in grams]
+    weights = F.map_from_arrays(F.array(*map(F.lit, grams)), F.array(*rows))
+    known = F.filter(ngrams(paragraph), lambda g: g.isin(grams))
+    sums = F.aggregate(
+        known, F.array(*[F.lit(model.intercepts[f]) for f in FAMILIES]),
+        lambda total, g: F.zip_with(total, F.element_at(weights, g), lambda x, y: x + y),
+    )
+
+    def best(total: Column) -> Column:
+        low = F.lower(paragraph)
+        left = []
+        for i, family in enumerate(FAMILIES[1:], 1):
+            needed, ruled_out = TELLING.get(family, (None, None))
+            possible = (low.rlike(needed) if needed else F.lit(True)) & (~low.rlike(ruled_out) if ruled_out else F.lit(True))
+            score = F.struct(F.exp(total[i]).alias("weight"), F.lit(family).alias("family"))
+            left.append(F.when(possible, score))
+        found = F.filter(F.array(*left), lambda x: x.isNotNull())
+
+        def share(x: Column) -> Column:
+            most = F.array_max(x)
+            everything = F.aggregate(x, F.exp(total[0]), lambda s, y: s + y["weight"])
+            return F.struct(most["family"].alias("family"), (most["weight"] / everything).alias("probability"))
+
+        return let(found, share)
+
+    # Telling words are looked for only where some licence outweighs the unknown class.
+    return let(sums, lambda total: F.when(F.array_max(F.slice(total, 2, len(FAMILIES))) > total[0], best(total)))
 
 
 def _speaking_words(model: LicenceModel) -> list[str]:
-    """Words without which no licence family can be likelier than the unknown class."""
-    words = set()
+    """Words of which a paragraph has at least one if a licence family outweighs the unknown class in it.
+
+    The weakest words are left out as long as all of them together could not do it.
+    """
+    excess: dict[str, dict[str, float]] = defaultdict(lambda: defaultdict(float))
     for gram, weights in model.weights.items():
-        if any(w > weights.get(UNKNOWN, 0.0) for f, w in weights.items() if f != UNKNOWN):
-            words.add(max(gram.split(), key=len))
+        for family in FAMILIES[1:]:
+            if (more := weights.get(family, 0.0) - weights.get(UNKNOWN, 0.0)) > 0:
+                excess[max(gram.split(), key=len)][family] += more
+    room = {f: model.intercepts[UNKNOWN] - model.intercepts[f] for f in FAMILIES[1:]}
+    words = sorted(excess, key=lambda w: (max(excess[w].values()), w))
+    while words and all(room[f] > more for f, more in excess[words[0]].items()):
+        for family, more in excess[words.pop(0)].items():
+            room[family] -= more
     return sorted(words)
 
 
@@ -176,26 +268,23 @@ def scanned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mod
     model = model or fitted(docs, text_col)
     words = "|".join(_speaking_words(model)) or "(?!)"
     speaking = rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{words})(?![\p{{L}}\p{{N}}])"
-    lines = passages(text_or_empty(text_col), speaking)
-    read = docs.select(F.monotonically_increasing_id().alias("doc"), F.col(id_col).alias("id"), lines.alias("lines"))
-    read = stored(read, "licence-paragraphs")
-    rows = read.select("doc", F.posexplode("lines").alias("line", "found"))
-    rows = rows.select(F.struct("doc", "line", "found.part").alias("row"), "found.paragraph")
-    likely = probabilities(rows, model).where(F.col("probability") >= model.limit)
-
-    # Confirmed where most words of one notice of the family stand in the paragraph.
-    notices = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(n).alias("notice")) for f, ns in NOTICES.items() for n in ns])
-    shared = F.exists(
-        F.filter(notices, lambda n: n["family"] == F.col("family")),
-        lambda n: let(
-            ngrams(n["notice"]), lambda g: F.size(F.array_intersect(g, ngrams(F.col("paragraph")))) >= MIN_SHARED * F.size(g)
-        ),
-    )
-    stated = likely.join(rows, "row").where(shared)
-    by_doc = stated.groupBy(F.col("row.doc").alias("doc")).agg(
-        F.sort_array(F.collect_set("family")).alias("licences"), F.size(F.collect_set("row.part")).cast("bigint").alias("n_paragraphs")
-    )
-    return read.join(by_doc, "doc", "left").select(
-        "id", F.coalesce("licences", F.array().cast("array<string>")).alias("licences"),
-        F.coalesce("n_paragraphs", F.lit(0).cast("bigint")).alias("n_paragraphs"),
+    notices = {f: F.array(*[ngrams(F.lit(n)) for n in ns]) for f, ns in NOTICES.items()}
+    templates = F.map_from_arrays(F.array(*map(F.lit, notices)), F.array(*notices.values()))
+
+    def stated(found: Column) -> Column:
+        """The part and family, where most words of one notice of the family stand in the paragraph."""
+
+        def confirmed(likely: Column) -> Column:
+            own = ngrams(found["paragraph"])
+            holds = F.exists(F.element_at(templates, likely["family"]), lambda g: F.size(F.array_intersect(g, own)) >= MIN_SHARED * F.size(g))
+            is_stated = (likely["probability"] >= model.limit) & holds
+            return F.when(is_stated, F.struct(found["part"].alias("part"), likely["family"].alias("family")))
+
+        return let(likeliest(found["paragraph"], model), confirmed)
+
+    found = F.filter(F.transform(passages(text_or_empty(text_col), speaking), stated), lambda x: x.isNotNull())
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(found, F.array().cast("array<struct<part: int, family: string>>")).alias("found"))
+    return rows.select(
+        "id", F.array_sort(F.array_distinct("found.family")).alias("licences"),
+        F.size(F.array_distinct("found.part")).cast("bigint").alias("n_paragraphs"),
     )
