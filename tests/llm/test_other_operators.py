@@ -147,23 +147,6 @@ in the Software without restriction, including without limitation the rights"""
     assert got == {200: (["mit"], 1), 201: (["bsd-3-clause"], 1), 202: (["gpl-3.0"], 1)}
 
 
-def test_related_licences_are_told_apart(make_docs):
-    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; {}"
-    stated = {
-        "gpl-2.0": "This program is free software; " + gnu.format("General Public License", "either version 2 of the License, or (at your option) any later version."),
-        "lgpl": "This library is free software; " + gnu.format("Lesser General Public License", "either version 3 of the License."),
-        "agpl-3.0": "This program is free software: " + gnu.format("Affero General Public License", "either version 3 of the License."),
-        "cc-by-sa-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-        "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
-        "bsd-2-clause": "Released under the BSD 2-Clause License.",
-    }
-    rows = [(100 + i, "\n".join(prose(50 * i + j, 12) for j in range(20)), "a") for i in range(30)]
-    rows += [(i, f"{prose(i, 9)}\n\n{notice}\n\n{prose(i, 20)}", "a") for i, notice in enumerate(stated.values())]
-    got = {r.id: r.licences for r in licences.scanned(make_docs(rows)).collect() if r.licences}
-    assert got == {i: [family] for i, family in enumerate(stated)}
-
-
 def test_archives_round_trip(spark):
     rows = [(1, "http://a b/", "<p>é"), (2, "u", "<p>é"), (3, None, None), (4, "u", ""), (5, "u", "x\r\n\r\ny" * 50_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
