@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from corpuskit.operators.families import petition_families
+from corpuskit.operators.families import petition_families, shared_text_links
 from corpuskit.plans import queries as q
 
 
@@ -43,6 +43,14 @@ def test_chains_and_empty_texts(spark):
     assert got[11] == (0, 12) and got[20] == (20, 1)
 
 
+def test_links_hold_numbers_of_shared_texts_only(spark):
+    rows = [(1, "a long text", "x"), (2, "a long text", "y"), (3, "other", "y"), (4, "alone", ""), (5, None, "")]
+    df = spark.createDataFrame(rows, "petition_id long, abstract string, label string")
+    links = shared_text_links(df, "petition_id", ["abstract", "label"])
+    assert [t for _, t in links.dtypes] == ["bigint", "bigint"]
+    assert sorted(map(tuple, links.collect())) == [(1, 1), (2, 1), (2, 2), (3, 2)]
+
+
 def test_family_totals_on_a_collection(spark, sf001):
     ranked = q._ranked(spark, sf001).select("petition_id", "abstract", "label", "numberOfSignatures").collect()
     fam = _union_find([(r["petition_id"], r["abstract"], r["label"]) for r in ranked])
