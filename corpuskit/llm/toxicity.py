@@ -98,7 +98,7 @@ class ToxicityModel:
 
     def restored(self, written: str, several: bool = False) -> str:
         """The likeliest word behind the characters of a disguised one, or the likeliest ``several`` with spaces between."""
-        states = {(EDGE, EDGE): (0.0, "")}
+        states: dict = {(EDGE, EDGE): (0.0, None)}  # a word is its last letter with the word before it, so that long ones cost no copies
         run = 0
         for i, c in enumerate(written):
             run = run + 1 if i and written[i - 1] == c else 1
@@ -109,7 +109,7 @@ class ToxicityModel:
                 for letter in letters:
                     code = ord(letter) - 97 if "a" <= letter <= "z" else OTHER
                     cost = 0.0 if letter == c else 0.5
-                    options.append(((b, code), score + self.log_chance[a][b][code] - cost, word + letter))
+                    options.append(((b, code), score + self.log_chance[a][b][code] - cost, (word, letter)))
                 if c in SEPARATORS:
                     options.append(((a, b), score - 0.5, word))
                 elif run > 1:  # a letter held down; doubles are common in plain words
@@ -123,15 +123,25 @@ class ToxicityModel:
                 for (a, b), (score, word) in list(reached.items()):
                     total = score + self.log_chance[a][b][EDGE]
                     if b != EDGE and ((b, EDGE) not in reached or reached[b, EDGE][0] < total):
-                        reached[b, EDGE] = total, word + " "
+                        reached[b, EDGE] = total, (word, " ")
             states = reached
-        return max((score + self.log_chance[a][b][EDGE], word) for (a, b), (score, word) in states.items())[1]
+        ends = [(score + self.log_chance[a][b][EDGE], word) for (a, b), (score, word) in states.items()]
+        best = max(score for score, _ in ends)
+        return max(self.spelled(word) for score, word in ends if score == best)
+
+    @staticmethod
+    def spelled(word: tuple | None) -> str:
+        letters = []
+        while word:
+            word, letter = word
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     def weight(self, token: str) -> float:
         """The weight of a lower-case token, as written or restored."""
         token = NOISE_START.sub("", NOISE_END.sub("", token))
         found = [self.lexicon.get(f, 0.0) for f in features_of(token)]
-        if len(token) <= 40 and DISGUISED.search(token):
+        if DISGUISED.search(token):
             found += [self.lexicon.get(f, 0.0) for f in features_of(self.restored(token))]
         return max(found)
 

@@ -44,6 +44,8 @@ def test_toxicity_restores_disguised_words(spark):
     docs = spark.createDataFrame(tests, "doc_id long, text string")
     got = {r.id: r.score for r in toxicity.scored(docs, model).collect()}
     assert min(got[i] for i in (1, 2, 3, 4, 10, 11, 12)) > 0.5 > max(got[i] for i in (5, 6, 7))
+    held_down = "blo" + "o" * 40 + "rfing", "s" + "n" * 5000 + "arkwit", "s.n.a.r.k.w.i.t" + "." * 60
+    assert min(model.weight(word) for word in held_down) > 0
     nothing = toxicity.fitted(docs.limit(0), labelled.limit(0))
     assert len(toxicity.scored(docs, nothing).collect()) == len(tests)
 
