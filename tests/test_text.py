@@ -73,6 +73,14 @@ def test_clean_matches_brute_force_on_random_text(spark):
         assert r["l"] == _clean_in_python(r["t"], keep_digits=False), repr(r["t"])
 
 
+def test_only_texts_beyond_ascii_need_the_pattern(spark):
+    every = "".join(map(chr, range(128)))
+    df = spark.createDataFrame([(every,), (every + "é",)], "t string")
+    assert {r[0] for r in df.select(clean_text("t")).collect()} == {_clean_in_python(every)}
+    plan = df.select(clean_text("t"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "translate(" in plan and plan.index("CASE WHEN") < plan.index("[^a-z0-9 ]")
+
+
 def test_lengths_of_null_are_null_in_either_mode(spark):
     from corpuskit.functions.text import token_count, word_count
 
