@@ -65,3 +65,12 @@ def test_apply_lemmas_without_changes_keeps_texts(spark):
     df = spark.createDataFrame([("a b", "c")], "abstract string, label string")
     changes = spark.createDataFrame([], "word string, lemma string")
     assert apply_lemmas(df, changes, ["abstract", "label"]).collect()[0].asDict() == {"abstract": "a b", "label": "c"}
+
+
+def test_texts_stay_where_they_are_unless_too_many_words_change(spark):
+    df = spark.createDataFrame([("tests and boxes", "mice"), ("", None), ("data", "tests")], "abstract string, label string")
+    changes = spark.createDataFrame([("tests", "test"), ("boxes", "box"), ("mice", "mouse")], "word string, lemma string")
+    sent, joined = (apply_lemmas(df, changes, ["abstract", "label"], most) for most in (3, 2))
+    assert "Exchange" not in sent._jdf.queryExecution().executedPlan().toString()
+    expected = {("test and box", "mouse"), ("", None), ("data", "test")}
+    assert {tuple(r) for r in sent.collect()} == {tuple(r) for r in joined.collect()} == expected
