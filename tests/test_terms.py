@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from corpuskit.operators import terms
 from corpuskit.operators.terms import (
     add_frequencies,
     frequency_lookup,
@@ -83,3 +84,10 @@ def test_top_words_rejects_bad_arguments_before_reading():
     for arguments in ((None, 5), (-1, 5), (20, None), (20, -1)):
         with pytest.raises(ValueError):
             top_words(None, "no such folder", *arguments)
+
+
+def test_words_are_counted_within_their_rows(spark):
+    df = spark.createDataFrame([(1, "b a b", "a b"), (2, "", None), (3, None, "c")], "id int, x string, y string")
+    counted = terms.row_term_counts(df, ["x", "y"], "id")
+    assert {tuple(r) for r in counted.collect()} == {(1, "a", 2), (1, "b", 3), (3, "c", 1)}
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
