@@ -21,15 +21,18 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corpuskit.functions.text import count_token, word_count
 from corpuskit.operators.lemmas import Lexicon, lemmatise_texts
-from corpuskit.operators.records import RECORD_KEY, extract_text, latest_versions, null_text_reason, rank_petitions
-from corpuskit.operators.terms import all_tokens
+from corpuskit.operators.records import RECORD_KEY, assign_rank_ids, extract_text, latest_versions, null_text_reason
+from corpuskit.operators.sizing import stored
+from corpuskit.operators.terms import all_tokens, top_k_per_group
 from corpuskit.plans.batches import MONTH, month_name, pending_months
-from corpuskit.plans.etl import JobSettings, write_outputs
+from corpuskit.plans.etl import FREQUENCIES, SUMMARY, TERM_MATRIX, JobSettings
+from corpuskit.sources.artefacts import save_frequency_table, write_csv
 from corpuskit.streaming.runner import BATCH_ID, read_batches, write_batch, written_batches
 
 RECORDS, PETITIONS, WORDS, MONTHS = "records", "petitions", "words", "months"
@@ -86,6 +89,46 @@ def appearances(new: DataFrame, known: DataFrame, cols: list[str]) -> DataFrame:
     return steps.select(*cols, change.alias("change"), BATCH_ID).where("change != 0")
 
 
+def _sum_until(month: int, field: str) -> Column:
+    """A row's changes up to a month, added up."""
+    until = F.filter("changes", lambda c: c[BATCH_ID] <= month)
+    return F.aggregate(until, F.lit(0).cast("bigint"), lambda total, c: total + c[field])
+
+
+def word_histories(words: DataFrame) -> DataFrame:
+    """``(word, changes)``: each word once, with what every month adds to it."""
+    return words.groupBy("word").agg(F.collect_list(F.struct(BATCH_ID, "n")).alias("changes"))
+
+
+def top_words_by_month(histories: DataFrame, months: Sequence[int], stop_words: DataFrame | None, settings: JobSettings) -> dict[int, list[str]]:
+    """The words of each month's term matrix, in rank order."""
+    states = F.array(*[F.struct(F.lit(m).alias(BATCH_ID), _sum_until(m, "n").alias("frequency")) for m in months])
+    frequencies = histories.select("word", F.explode(states).alias("s")).select("word", "s.*").where("frequency > 0")
+    top = top_k_per_group(frequencies, BATCH_ID, settings.top_k, settings.min_letters, stop_words if settings.ignore_stop_words else None)
+    found: dict[int, list[str]] = {m: [] for m in months}
+    for row in top.orderBy(BATCH_ID, "word_rank").collect():  # top_k rows for each month
+        found[row[BATCH_ID]].append(row["word"])
+    return found
+
+
+def petition_histories(petitions: DataFrame, words: Sequence[str], cols: list[str]) -> DataFrame:
+    """``(place, *lengths, counts, changes)``: each text pair once, with all that a month's outputs need of its texts.
+
+    ``place`` is its place in the order of texts and ``counts`` has its number of
+    each of ``words``.
+    """
+    changes = F.collect_list(F.struct(BATCH_ID, "support", "signatures")).alias("changes")
+    placed = assign_rank_ids(petitions.groupBy(*cols).agg(changes), [F.col(c).asc() for c in cols], "place")
+    placed = placed.withColumn("tokens", all_tokens(cols))
+    counts = F.array(*[count_token(F.col("tokens"), w) for w in words]).cast("array<bigint>")
+    return placed.select("place", *[word_count(c).alias(f"{c}_length") for c in cols], counts.alias("counts"), "changes")
+
+
+def petitions_after(histories: DataFrame, month: int, measure: str) -> DataFrame:
+    """The petitions that accepted current records support after a month, with their signatures."""
+    return histories.where(_sum_until(month, "support") > 0).withColumn(measure, _sum_until(month, "signatures")).drop("changes")
+
+
 def refresh_corpus(
     records: DataFrame, out_dir: str, stop_words: DataFrame | None, lexicon: Lexicon | None, settings: JobSettings = JobSettings()
 ) -> list[int]:
@@ -112,14 +155,23 @@ def refresh_corpus(
     turned = {r[BATCH_ID]: (r["added"], r["removed"]) for r in turned.collect()}  # one row for each month
     turns.unpersist()
 
+    # Texts are read once; after that each month ranks and writes numbers.
+    so_far = F.col(BATCH_ID).isin([*applied, *months])
+    by_word = stored(word_histories(words.where(so_far)), "word-histories")
+    top_words = top_words_by_month(by_word, months, stop_words, settings)
+    counted = sorted(set().union(*top_words.values()))
+    by_petition = stored(petition_histories(petitions.where(so_far), counted, cols), "petition-histories")
+    out = {name: os.path.join(out_dir, name) for name in (SUMMARY, FREQUENCIES, TERM_MATRIX)}
     for month in months:
-        so_far = F.col(BATCH_ID).isin([*applied, *(m for m in months if m <= month)])
-        merged = petitions.where(so_far).groupBy(*cols).agg(F.sum("support").alias("records"), F.sum("signatures").alias(settings.measure))
-        ranked = rank_petitions(merged.where("records > 0"), cols, settings.measure, settings.id_col)
-        frequencies = words.where(so_far).groupBy("word").agg(F.sum("n").alias("frequency")).where("frequency > 0")
-        result = write_outputs(ranked, frequencies, stop_words, out_dir, settings)
+        order = [F.col(settings.measure).desc(), F.col("place").asc()]
+        ranked = assign_rank_ids(petitions_after(by_petition, month, settings.measure), order, settings.id_col)
+        write_csv(ranked.select(settings.id_col, *[f"{c}_length" for c in cols], settings.measure), out[SUMMARY], settings.single_file)
+        frequencies = by_word.select("word", _sum_until(month, "n").alias("frequency")).where("frequency > 0")
+        save_frequency_table(frequencies, out[FREQUENCIES])
+        matrix = ranked.select(settings.id_col, *[F.col("counts")[counted.index(w)].alias(w) for w in top_words[month]])
+        write_csv(matrix, out[TERM_MATRIX], settings.single_file)
         of_petitions = ranked.agg(F.count(F.lit(1)).alias("petitions"), F.coalesce(F.sum(settings.measure), F.lit(0)).alias("signatures"))
-        of_words = result.frequencies.agg(F.count(F.lit(1)).alias("words"), F.coalesce(F.sum("frequency"), F.lit(0)).alias("tokens"))
+        of_words = frequencies.agg(F.count(F.lit(1)).alias("words"), F.coalesce(F.sum("frequency"), F.lit(0)).alias("tokens"))
         added, removed = turned.get(month, (0, 0))
         state = of_petitions.join(F.broadcast(of_words)).withColumns({"added": F.lit(added), "removed": F.lit(removed)})
         write_batch(state.select(*[F.col(c).cast("bigint") for c in STATE]), path[MONTHS], month)

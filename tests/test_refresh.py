@@ -95,6 +95,19 @@ def test_a_stopped_refresh_goes_on_where_it_was(spark, records, words, tmp_path,
         assert spark_bag(read(f"{stopped}/{name}")) == spark_bag(read(f"{whole}/{name}"))
 
 
+def test_a_month_takes_numbers_only(spark):
+    """Texts are grouped once for all months; the state after one is a filter on numbers."""
+    rows = [("a b", "c", 1, 5, 202401), ("a b", "c", -1, -5, 202403), ("b b", "d", 1, 2, 202402)]
+    changes = spark.createDataFrame(rows, "abstract string, label string, support long, signatures long, batch_id int")
+    histories = refresh.petition_histories(changes, ["b", "d"], ["abstract", "label"])
+    assert not {"abstract", "label"} & set(histories.columns)
+    columns = "place", "abstract_length", "counts", "n"
+    after = {m: refresh.petitions_after(histories, m, "n").select(*columns).collect() for m in (202401, 202402, 202403)}
+    first, second = (0, 2, (1, 0), 5), (1, 2, (2, 1), 2)
+    after = {m: {(p, length, tuple(counts), n) for p, length, counts, n in found} for m, found in after.items()}
+    assert after == {202401: {first}, 202402: {first, second}, 202403: {second}}
+
+
 def test_each_month_is_counted_once(spark, records, tmp_path, monkeypatch):
     path = str(tmp_path / "months")
     write_batch, written = batches.write_batch, []
