@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpuskit.operators.lemmas import Lexicon, apply_lemmas, changed_words, lemmatise_texts, lemmatise_words
 
@@ -74,3 +75,10 @@ def test_texts_stay_where_they_are_unless_too_many_words_change(spark):
     assert "Exchange" not in sent._jdf.queryExecution().executedPlan().toString()
     expected = {("test and box", "mouse"), ("", None), ("data", "test")}
     assert {tuple(r) for r in sent.collect()} == {tuple(r) for r in joined.collect()} == expected
+
+
+def test_changed_words_read_the_vocabulary_once(spark, lexicon):
+    vocab = spark.range(3).select(F.concat(F.lit("test"), F.repeat(F.lit("s"), F.col("id").cast("int"))).alias("word"))
+    changed = changed_words(vocab, lexicon)
+    assert changed._jdf.queryExecution().executedPlan().toString().count("Range (") == 1
+    assert {tuple(r) for r in changed.collect()} == {("tests", "test"), ("testss", "test")}
