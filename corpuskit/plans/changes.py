@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +51,8 @@ def petition_crosswalk(records: DataFrame, cutoff: Column, lexicon: Lexicon | No
 
     both = merged(extract_text(accepted, cols), F.coalesce(MEASURE, F.lit(0)))
     if lexicon is not None:
-        # Lemmas make more texts equal.
-        both = lemmatise_texts(both, lexicon, cols).groupBy(*cols).agg(*[F.sum(f"{s}_signatures").alias(f"{s}_signatures") for s in ("old", "new")])
+        # Lemmas make more texts equal. The clean texts are kept, as they are read for their words first.
+        both = lemmatise_texts(both.persist(StorageLevel.MEMORY_AND_DISK), lexicon, cols).groupBy(*cols).agg(*[F.sum(f"{s}_signatures").alias(f"{s}_signatures") for s in ("old", "new")])
     for state in ("old", "new"):
         signatures = F.col(f"{state}_signatures")
         both = both.persist()

@@ -83,3 +83,20 @@ def test_shares_of_empty_tables(spark):
     assert rows == [("a", 0, 3, None, 0.75, None), ("b", 0, 1, None, 0.25, None)]
     rows = sorted(map(tuple, changes.word_share_changes(full, full.where("word = 'b'")).collect()))
     assert rows == [("a", 3, 0, 0.75, 0.0, 0.0), ("b", 1, 1, 0.25, 1.0, 4.0)]
+
+
+def test_crosswalk_reads_the_records_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("struct<_value:string>")
+    def counted(text):
+        reads.add(1)
+        return (text,)
+
+    rows = [(i, f"tests {i % 3}", i, dt.datetime(2025 + i % 2, 5, 1)) for i in range(12)]
+    records = spark.createDataFrame(rows, "record_id long, text string, numberOfSignatures long, retrieved_at timestamp")
+    records = records.select("record_id", counted("text").alias("label"), F.struct(F.col("text").alias("_value")).alias("abstract"), "numberOfSignatures", "retrieved_at")
+    lexicon = Lexicon(spark.createDataFrame([("test",)], "lemma string"), spark.createDataFrame([], "word string, lemma string, ord int"))
+    got = changes.petition_crosswalk(records, F.lit(CUTOFF), lexicon).collect()
+    assert {r["label"] for r in got} == {"test 0", "test 1", "test 2"}
+    assert reads.value == len(rows)
