@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from corpuskit.operators import terms
@@ -91,3 +93,11 @@ def test_words_are_counted_within_their_rows(spark):
     counted = terms.row_term_counts(df, ["x", "y"], "id")
     assert {tuple(r) for r in counted.collect()} == {(1, "a", 2), (1, "b", 3), (3, "c", 1)}
     assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_keyword_tasks_grow_in_number_and_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(terms, "KEYWORD_TASK_ROWS", 10)
+    df = spark.createDataFrame([(i, f"shared word{i}") for i in range(200)], "id long, text string")
+    found = terms.record_keywords(df, ["text"], "id", top=1)
+    assert re.search(r"hashpartitioning\(id#\d+L, 20\)", found._jdf.queryExecution().executedPlan().toString())
+    assert {(r["id"], r["word"]) for r in found.collect()} == {(i, f"word{i}") for i in range(200)}
