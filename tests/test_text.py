@@ -92,3 +92,10 @@ def test_lengths_of_null_are_null_in_either_mode(spark):
             assert tuple(row) == (None, None)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", ansi)
+
+
+def test_count_token_calls_no_function_for_each_token(spark):
+    df = spark.createDataFrame([("cat cats cat", "cat"), ("", "cat"), ("cat", None)], "t string, w string")
+    counted = df.select(count_token(tokens("t"), "cat").alias("n"), count_token(tokens("t"), F.col("w")).alias("of_column"))
+    assert [tuple(r) for r in counted.collect()] == [(2, 2), (0, 0), (1, 0)]
+    assert "lambda" not in counted._jdf.queryExecution().executedPlan().toString()
