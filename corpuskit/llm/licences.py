@@ -119,7 +119,10 @@ def fitted(docs: DataFrame, text_col: str = "text") -> LicenceModel:
     spark = docs.sparkSession
     lines = paragraphs(docs, text_col).where(~F.lower("paragraph").rlike("licen[sc]|spdx|copyright|permission"))
     # By hash, so that reruns learn from the same paragraphs; at most MAX_BACKGROUND of them.
-    background = lines.select("paragraph").distinct().orderBy(F.xxhash64("paragraph")).limit(MAX_BACKGROUND)
+    # The hashes alone tell first how far to go, so that few paragraphs are compared as texts.
+    key = F.xxhash64("paragraph")
+    last = lines.select(key.alias("key")).distinct().orderBy("key").limit(MAX_BACKGROUND).agg(F.max("key")).first()[0]
+    background = lines.where(key <= F.lit(last)).select("paragraph").distinct().orderBy(key).limit(MAX_BACKGROUND)
     background = stored(background.withColumn("half", F.pmod(F.hash("paragraph"), F.lit(2))), "licence-background")
     notices = F.explode(F.array(*[F.struct(F.lit(i).alias("label"), F.lit(n).alias("paragraph")) for i, f in enumerate(FAMILIES) for n in NOTICES.get(f, ())]))
     known = spark.range(1).select(notices.alias("n")).select(F.col("n.label").cast("double").alias("label"), "n.paragraph")
@@ -141,25 +144,28 @@ def fitted(docs: DataFrame, text_col: str = "text") -> LicenceModel:
             weights[vocabulary.vocabulary[at]][family] = float(row[at])
     learned = LicenceModel(dict(weights), dict(zip(FAMILIES, map(float, model.interceptVector))), 0.5)
     # The limit lets at most one in a thousand background paragraphs pass.
-    unseen = background.where("half = 1").select(F.monotonically_increasing_id().alias("row"), "paragraph")
-    passed = probabilities(unseen, learned).agg(F.percentile("probability", 0.999)).first()[0]
+    unseen = background.where("half = 1").select(likeliest(ngrams(F.col("paragraph")), learned)["probability"].alias("probability"))
+    passed = unseen.agg(F.percentile("probability", 0.999)).first()[0]
     return LicenceModel(learned.weights, learned.intercepts, max(0.5, min(0.95, passed or 0.0)))
 
 
-def probabilities(rows: DataFrame, model: LicenceModel) -> DataFrame:
-    """``(row, family, probability)``: the likeliest licence family of each paragraph with a known n-gram."""
-    spark = rows.sparkSession
+def likeliest(grams: Column, model: LicenceModel) -> Column:
+    """``(family, probability)``: the likeliest licence family of a paragraph by its n-grams, NULL where none is known."""
     # A few hundred weights, written into the plan.
-    table = [
-        F.struct(F.lit(gram).alias("gram"), *[F.lit(w.get(f, 0.0)).alias(f"w{i}") for i, f in enumerate(FAMILIES)])
-        for gram, w in sorted(model.weights.items())
-    ]
-    weights = spark.range(1).select(F.explode(F.array(*table)).alias("w")).select("w.*")
-    grams = rows.select("row", F.explode(ngrams(F.col("paragraph"))).alias("gram")).join(F.broadcast(weights), "gram")
-    sums = grams.groupBy("row").agg(*[(F.sum(f"w{i}") + model.intercepts[f]).alias(f"s{i}") for i, f in enumerate(FAMILIES)])
-    total = sum((F.exp(f"s{i}") for i in range(1, len(FAMILIES))), F.exp("s0"))
-    best = F.greatest(*[F.struct(F.col(f"s{i}").alias("s"), F.lit(f).alias("family")) for i, f in enumerate(FAMILIES) if i])
-    return sums.select("row", best["family"].alias("family"), (F.exp(best["s"]) / total).alias("probability"))
+    known = sorted(model.weights)
+    vectors = [F.array(*[F.lit(model.weights[g].get(f, 0.0)) for f in FAMILIES]) for g in known]
+    table = F.map_from_arrays(F.array(*map(F.lit, known)).cast("array<string>"), F.array(*vectors).cast("array<array<double>>"))
+
+    def judged(scores: Column) -> Column:
+        total = sum((F.exp(scores[i]) for i in range(1, len(FAMILIES))), F.exp(scores[0]))
+        best = F.greatest(*[F.struct(scores[i].alias("s"), F.lit(f).alias("family")) for i, f in enumerate(FAMILIES) if i])
+        return let(best, lambda b: F.struct(b["family"].alias("family"), (F.exp(b["s"]) / total).alias("probability")))
+
+    def summed(found: Column) -> Column:
+        intercepts = F.array(*[F.lit(model.intercepts[f]) for f in FAMILIES])
+        return F.aggregate(found, intercepts, lambda s, g: F.zip_with(s, F.element_at(table, g), lambda x, w: x + w))
+
+    return let(F.filter(grams, lambda g: g.isin(known)), lambda found: F.when(F.size(found) > 0, let(summed(found), judged)))
 
 
 def _speaking_words(model: LicenceModel) -> list[str]:
@@ -176,26 +182,26 @@ def scanned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mod
     model = model or fitted(docs, text_col)
     words = "|".join(_speaking_words(model)) or "(?!)"
     speaking = rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{words})(?![\p{{L}}\p{{N}}])"
-    lines = passages(text_or_empty(text_col), speaking)
-    read = docs.select(F.monotonically_increasing_id().alias("doc"), F.col(id_col).alias("id"), lines.alias("lines"))
-    read = stored(read, "licence-paragraphs")
-    rows = read.select("doc", F.posexplode("lines").alias("line", "found"))
-    rows = rows.select(F.struct("doc", "line", "found.part").alias("row"), "found.paragraph")
-    likely = probabilities(rows, model).where(F.col("probability") >= model.limit)
-
-    # Confirmed where most words of one notice of the family stand in the paragraph.
     notices = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(n).alias("notice")) for f, ns in NOTICES.items() for n in ns])
-    shared = F.exists(
-        F.filter(notices, lambda n: n["family"] == F.col("family")),
-        lambda n: let(
-            ngrams(n["notice"]), lambda g: F.size(F.array_intersect(g, ngrams(F.col("paragraph")))) >= MIN_SHARED * F.size(g)
-        ),
-    )
-    stated = likely.join(rows, "row").where(shared)
-    by_doc = stated.groupBy(F.col("row.doc").alias("doc")).agg(
-        F.sort_array(F.collect_set("family")).alias("licences"), F.size(F.collect_set("row.part")).cast("bigint").alias("n_paragraphs")
-    )
-    return read.join(by_doc, "doc", "left").select(
-        "id", F.coalesce("licences", F.array().cast("array<string>")).alias("licences"),
-        F.coalesce("n_paragraphs", F.lit(0).cast("bigint")).alias("n_paragraphs"),
-    )
+
+    def stated(grams: Column) -> Column:
+        def confirmed(likely: Column) -> Column:
+            # Confirmed where most words of one notice of the family stand in the paragraph.
+            shared = F.exists(
+                F.filter(notices, lambda n: n["family"] == likely["family"]),
+                lambda n: let(ngrams(n["notice"]), lambda g: F.size(F.array_intersect(g, grams)) >= MIN_SHARED * F.size(g)),
+            )
+            return F.when(likely["probability"] >= model.limit, F.when(shared, likely["family"]))
+
+        return let(likeliest(grams, model), confirmed)
+
+    lines = F.coalesce(passages(text_or_empty(text_col), speaking), F.array().cast("array<struct<part:int,paragraph:string>>"))
+    judged = F.transform(lines, lambda p: F.struct(p["part"].alias("part"), let(ngrams(p["paragraph"]), stated).alias("family")))
+
+    def summary(found: Column) -> Column:
+        families = F.array_distinct(F.transform(found, lambda p: p["family"]))
+        parts = F.array_distinct(F.transform(found, lambda p: p["part"]))
+        return F.struct(F.sort_array(families).alias("licences"), F.size(parts).cast("bigint").alias("n_paragraphs"))
+
+    found = let(F.filter(judged, lambda p: p["family"].isNotNull()), summary)
+    return docs.select(F.col(id_col).alias("id"), found.alias("found")).select("id", "found.licences", "found.n_paragraphs")

@@ -6,7 +6,7 @@ import io
 import random
 import zipfile
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from invented import prose
@@ -149,6 +149,19 @@ in the Software without restriction, including without limitation the rights"""
     assert got == {200: (["mit"], 1), 201: (["bsd-3-clause"], 1), 202: (["gpl-3.0"], 1)}
 
 
+def test_licence_scan_moves_no_text(make_docs):
+    weights = {"mit license": {"mit": 4.0}, "license": {"mit": 1.0, "gpl-3.0": 1.5, "unknown": -1.0}, "gpl": {"gpl-3.0": 4.0}}
+    model = licences.LicenceModel(weights, dict.fromkeys(licences.FAMILIES, 0.0), 0.5)
+    rows = [
+        (1, "Licensed under the MIT License.\n\nReleased under the GPL version 3 or later.\n\nLicensed under the MIT License.", "a"),
+        (2, "A license.", "a"), (3, "The GPL is long.", "a"), (4, None, "a"), (4, "Nothing.", "a"), (None, "Licensed under the MIT License.", "a"),
+    ]
+    scanned = licences.scanned(make_docs(rows), model=model)
+    assert "Exchange" not in scanned._jdf.queryExecution().executedPlan().toString()
+    got = Counter((r.id, tuple(r.licences), r.n_paragraphs) for r in scanned.collect())
+    assert got == Counter([(1, ("gpl-3.0", "mit"), 3), (2, (), 0), (3, (), 0), (4, (), 0), (4, (), 0), (None, ("mit",), 1)])
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a b/", "<p>é"), (2, "u", "<p>é"), (3, None, None), (4, "u", ""), (5, "u", "x\r\n\r\ny" * 50_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
