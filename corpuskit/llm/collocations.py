@@ -11,7 +11,8 @@ counted by hash, then the runs of three words whose pairs are frequent. Those wi
 enough occurrences set bits in a filter of fixed size, and a suffix ends where its
 leading words are not in it. A hash that collides only lets more suffixes through:
 the counts are made on the words themselves.
-Suffixes that are equal within a part of a task travel as one, with their number.
+Suffixes that are equal within a part of a task travel as one, with their number,
+and those with the same destination travel together, compressed.
 
 Defined cases: a NULL text has no words; a NULL language is ``und``; rows that
 repeat an id count each time; languages without a phrase have no row.
@@ -22,6 +23,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pandas as pd
@@ -41,6 +43,8 @@ SCALE = 2_000_000
 # A phrase is dropped where a longer one has at least so many hundredths of its occurrences.
 COVERED_PERCENT = 80
 FILTER_BITS = 2**27
+# Hashes of one bucket are told apart by so many bits.
+LOW_BITS = 24
 # Texts are read in parts of about this size.
 PART_BYTES = 2**22
 
@@ -129,8 +133,24 @@ class LeadingFilter:
         return (self.packed[at >> np.uint64(3)] >> (at & np.uint64(7)).astype("uint8") & 1).astype(bool)
 
 
+def _low(keys: np.ndarray) -> np.ndarray:
+    """The part of a hash that tells keys of one bucket apart."""
+    return keys & np.uint64(2**LOW_BITS - 1)
+
+
 def _bit(keys: np.ndarray, bits: int) -> np.ndarray:
-    return ((keys & np.uint64(0xFFFFFFFF)) * np.uint64(bits)) >> np.uint64(32)
+    return (_low(keys) * np.uint64(bits)) >> np.uint64(LOW_BITS)
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending numbers as compressed steps, all low bytes first."""
+    steps = np.diff(keys, prepend=keys[:0].dtype.type(0)).astype("<u4")
+    return zlib.compress(steps.view("uint8").reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(zlib.decompress(data), "uint8").reshape(4, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view("<u4").ravel(), dtype="uint64")
 
 
 def _followed(often: np.ndarray) -> np.ndarray:
@@ -153,19 +173,19 @@ def leading_filter(texts: DataFrame, min_count: int, buckets: int, pairs: Broadc
                 wanted = triple[_followed(has_next & pairs.value.has(pair))]
             else:
                 wanted = np.concatenate([single, pair[has_next]])
-            keys, n = np.unique(wanted, return_counts=True)
-            cuts = np.searchsorted(_bucket(keys, buckets), np.arange(buckets + 1))
-            low, n = (keys & np.uint64(0xFFFFFFFF)).astype("<u4"), np.minimum(n, min_count).astype("<u4")
+            keys, n = np.unique(_bucket(wanted, buckets) << np.uint64(LOW_BITS) | _low(wanted), return_counts=True)
+            cuts = np.searchsorted(keys >> np.uint64(LOW_BITS), np.arange(buckets + 1, dtype="uint64"))
+            low, n = _low(keys), np.minimum(n, min_count).astype("<u4")
             filled = np.flatnonzero(cuts[1:] > cuts[:-1])
-            blobs = [[values[cuts[b] : cuts[b + 1]].tobytes() for b in filled] for values in (low, n)]
+            blobs = [[pack(values[cuts[b] : cuts[b + 1]]) for b in filled] for values, pack in ((low, pack_keys), (n, np.ndarray.tobytes))]
             yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), *map(pa.array, blobs)], ["bucket", "keys", "n"])
 
     bits = FILTER_BITS // buckets // 8 * 8
 
     def frequent(group: pa.Table) -> pa.Table:
-        keys, n = (np.frombuffer(b"".join(group[c].to_pylist()), "<u4") for c in ("keys", "n"))
+        keys = np.concatenate([unpack_keys(k) for k in group["keys"].to_pylist()])
         distinct, at = np.unique(keys, return_inverse=True)
-        often = distinct[np.bincount(at, n) >= min_count].astype("uint64")
+        often = distinct[np.bincount(at, np.frombuffer(b"".join(group["n"].to_pylist()), "<u4")) >= min_count]
         found = np.zeros(bits, "uint8")
         found[_bit(often, bits)] = 1
         packed = zlib.compress(np.packbits(found, bitorder="little").tobytes(), 1)
@@ -214,6 +234,45 @@ def suffix_rows(
     yield rows(3, np.flatnonzero(longer), 3 + _followed(longer)[longer])
 
 
+def pack_suffixes(columns: list[pa.Array], n: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """``(bucket, rows, size, data)``: for each bucket its numbers, then its language and words as lines, compressed.
+
+    No word has a space or a line break in it, and languages are quoted.
+    """
+    order, large = np.argsort(buckets, kind="stable"), pa.large_string()
+    names = columns[0].dictionary_encode()
+    quoted = pa.array(["=" + quote(name, safe="") for name in names.dictionary.to_pylist()], large)
+    columns = [quoted.take(names.indices), *[c.cast(large) for c in columns[1:]]]
+    lines = pc.binary_join_element_wise(*[c.take(pa.array(order)) for c in columns], pa.scalar(" ", large), null_handling="skip")
+    lines = pc.binary_join_element_wise(lines, pa.scalar("", large), pa.scalar("\n", large))
+    data, ends = text_bytes(lines)
+    n, filled = n[order].astype("<u4"), np.flatnonzero(np.bincount(buckets))
+    cuts = np.searchsorted(buckets[order], np.append(filled, filled[-1:] + 1))
+    blobs = [n[i:j].tobytes() + data[ends[i] : ends[j]].tobytes() for i, j in zip(cuts, cuts[1:])]
+    sizes = pa.array([len(b) for b in blobs], pa.int64())
+    packed = pa.array([pa.compress(b, "zstd", asbytes=True) for b in blobs], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(np.diff(cuts), pa.int64()), sizes, packed], ["bucket", "rows", "size", "data"])
+
+
+def unpack_suffixes(group: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Numbers for the language and the words of each suffix, -1 where it has ended; what they stand for; how often it occurs."""
+    counts, lines = [], []
+    for rows, size, data in zip(*[group[c].to_pylist() for c in ("rows", "size", "data")]):
+        blob = pa.decompress(data, size, "zstd", asbytes=True)
+        counts.append(np.frombuffer(blob, "<u4", rows))
+        lines.append(blob[4 * rows :])
+    data = np.frombuffer(b"".join(lines), "uint8")
+    is_end = (data == 32) | (data == 10)
+    ends = np.flatnonzero(is_end)
+    codes, words = coded(data[~is_end], np.append(0, ends[:-1] - np.arange(len(ends) - 1)))
+    is_last = data[ends] == 10
+    row = np.cumsum(is_last) - is_last
+    begins = np.flatnonzero(np.append(True, is_last[:-1]))
+    keys = np.full((MAX_WORDS + 1, len(begins)), -1, "int32")
+    keys[np.arange(len(ends)) - begins[row], row] = codes
+    return keys, words, np.concatenate(counts)
+
+
 def quicksorted(keys: list[np.ndarray], n: np.ndarray, least: int, first_depth: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Sort pointers to rows of words by three-way partitions, one word after the other.
 
@@ -264,33 +323,31 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     texts = docs.select(F.col(lang_col).cast("string").alias("lang"), text_or_empty(text_col).alias("text"))
     pairs = spark.sparkContext.broadcast(leading_filter(texts, min_count, buckets))
     triples = spark.sparkContext.broadcast(leading_filter(texts, min_count, buckets, pairs))
-    names = ["lang", *[f"w{i}" for i in range(1, MAX_WORDS + 1)]]
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _parts(batches):
             for leading, columns, n, key in suffix_rows(words, pairs.value, triples.value):
-                bucket = pa.array(_bucket(key, buckets).astype("int32"))
-                kind = pa.array(np.full(len(n), leading, "int32"))
-                yield pa.RecordBatch.from_arrays([kind, bucket, *columns, pa.array(n)], ["leading", "bucket", *names, "n"])
+                if len(n):
+                    packed = pack_suffixes(columns, n, _bucket(key, buckets).astype("int64"))
+                    yield packed.add_column(0, "leading", pa.array(np.full(len(packed), leading, "int32")))
 
     def sort(group: pa.Table) -> pa.Table:
-        leading, n = group["leading"][0].as_py(), group["n"].to_numpy()
-        lang = group["lang"].combine_chunks().dictionary_encode()
-        columns = [group[c].combine_chunks() for c in names[1:]]
-        coded_words = pa.concat_arrays(columns).dictionary_encode().indices.fill_null(-1).to_numpy().reshape(MAX_WORDS, -1)
-        keys = [lang.indices.to_numpy(), *coded_words]
+        leading = group["leading"][0].as_py()
+        keys, words, n = unpack_suffixes(group)
+        langs = np.unique(keys[0])
+        lang_names = pa.array([unquote(name[1:]) for name in words.take(pa.array(langs)).to_pylist()], pa.string())
         tables = []
-        for depth, at, count in quicksorted(keys[: MAX_WORDS + 1 if leading == 3 else leading + 1], n, min_count if leading else 1, leading + 1):
-            rows = pa.array(at)
-            parts = [c.take(rows) for c in columns[: depth - 1]]
+        for depth, at, count in quicksorted([*keys[: MAX_WORDS + 1 if leading == 3 else leading + 1]], n, min_count if leading else 1, leading + 1):
+            parts = [words.take(pa.array(k[at])) for k in keys[1:depth]]
             phrase = pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""] * len(at))
+            lang = lang_names.take(pa.array(np.searchsorted(langs, keys[0][at])))
             size = pa.array(np.full(len(at), depth - 1, "int32"))
-            tables.append(pa.table([group["lang"].combine_chunks().take(rows), phrase, size, pa.array(count)], ["lang", "phrase", "words", "n"]))
+            tables.append(pa.table([lang, phrase, size, pa.array(count)], ["lang", "phrase", "words", "n"]))
         return pa.concat_tables(tables) if tables else empty
 
     schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64())])
     empty = schema.empty_table()
-    rows = texts.mapInArrow(suffixes, f"leading int, bucket int, {', '.join(f'{c} string' for c in names)}, n bigint")
+    rows = texts.mapInArrow(suffixes, "leading int, bucket int, rows bigint, size bigint, data binary")
     return rows.groupBy("leading", "bucket").applyInArrow(sort, "lang string, phrase string, words int, n bigint")
 
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from corpuskit.llm import collocations
 
@@ -60,3 +61,32 @@ def test_quicksort_counts_weighted_rows():
             if row[d - 1] >= 0:
                 expected[(d, *map(int, row[:d]))] += int(weight)
     assert got == {k: n for k, n in expected.items() if n >= 10}
+
+
+def test_suffixes_travel_compressed():
+    dice = np.random.default_rng(4)
+    names = pa.array([f"wörd{i}" for i in range(300)])
+    columns = [names.take(pa.array(dice.integers(0, 300, 20_000))) for _ in range(3)]
+    ended = pa.array([None] * 20_000, pa.string())
+    langs = pa.array(["", "a b\n", "en", "=%"] * 5_000)
+    n, buckets = dice.integers(1, 9, 20_000), dice.integers(0, 5, 20_000) * 2
+    packed = collocations.pack_suffixes([langs, *columns, ended], n, buckets)
+    assert packed["bucket"].to_pylist() == [0, 2, 4, 6, 8]
+    assert packed.nbytes < 8 * 20_000
+    keys, words, counts = collocations.unpack_suffixes(pa.Table.from_batches([packed]))
+    got = Counter(zip(*[words.take(pa.array(k)).to_pylist() for k in keys[1:4]], counts.tolist()))
+    assert got == Counter(zip(*[c.to_pylist() for c in columns], n.tolist()))
+    assert (keys[4] == -1).all() and len(set(keys[0].tolist())) == 4
+
+
+def test_hashes_travel_as_steps():
+    keys = np.unique(np.random.default_rng(6).integers(0, 2**24, 15_000).astype("uint64"))
+    packed = collocations.pack_keys(keys)
+    assert len(packed) < 2 * len(keys)
+    assert (collocations.unpack_keys(packed) == keys).all()
+
+
+def test_languages_with_odd_names(spark):
+    rows = [(lang, "one two three four five") for lang in ("", "a b\n", "=%41") for _ in range(6)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, lang string, text string")
+    assert sorted(tuple(r) for r in collocations.collocations(docs, min_count=5).collect()) == plain_collocations(rows, 5, 2000)
